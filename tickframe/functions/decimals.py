@@ -12,7 +12,7 @@ and the fit test is ``len(core) + exponent <= integer digits``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Grammar of an amount sent as text: optional sign, ASCII digits with at most
@@ -20,63 +20,71 @@ from pyspark.sql import functions as F
 AMOUNT_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def _unscaled_text(core: Column, exponent: Column, scale: int) -> Column:
-    """Digits of ``core x 10^exponent`` with a point before the last ``scale`` digits."""
-    zeros = F.greatest(F.least(exponent + F.lit(scale), F.lit(64)), F.lit(0)).cast("int")
-    digits = F.concat(core, F.repeat(F.lit("0"), zeros))
-    if scale == 0:
-        return digits
-    padded = F.when(F.length(digits) < scale + 1, F.lpad(digits, scale + 1, "0")).otherwise(digits)
-    n = F.length(padded)
-    return F.concat(padded.substr(F.lit(1), n - F.lit(scale)), F.lit("."),
-                    padded.substr(n - F.lit(scale - 1), F.lit(scale)))
-
-
 def _from_normal_form(negative: Column, core: Column, exponent: Column, precision: int, scale: int) -> Column:
+    """``core x 10^exponent`` as ``decimal(precision, scale)`` when exact and fitting, else NULL.
+
+    Exactness and fit are decided on the normal form first, so the final
+    cast of the scientific text never rounds.
+    """
     int_digits = precision - scale
     fits = (exponent >= -scale) & (F.length(core) + exponent <= int_digits)
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), _unscaled_text(core, exponent, scale))
+    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), core, F.lit("E"), exponent.cast("string"))
     target = f"decimal({precision},{scale})"
     return (F.when(core == "", F.lit(0).cast(target))
             .when(fits, text.cast(target)))
 
 
-def parse_exact_amount(text: Column, precision: int, scale: int) -> Column:
-    """Exact value of an amount written as text, or NULL.
+def add_exact_amount(df: DataFrame, text_col: str, out_col: str, precision: int, scale: int) -> DataFrame:
+    """Add ``out_col``: the exact value of the amount text in ``text_col``, or NULL.
 
     The text must match ``AMOUNT_PATTERN`` and its value must need no non-zero
     digit beyond ``scale`` decimals and fit ``decimal(precision, scale)``.
     ``'5.250'`` and ``'525E-2'`` give 5.25 at scale 2, ``'5.255'`` gives NULL.
+    The normal form is staged in helper columns so that each regular
+    expression is evaluated once per row.
     """
+    text = F.col(text_col)
     body = F.regexp_replace(text, r"^[+-]", "")
     mantissa = F.regexp_extract(body, r"^([0-9.]*)", 1)
     exp_text = F.regexp_extract(body, r"[eE]([+-]?[0-9]+)$", 1)
-    int_part = F.substring_index(mantissa, ".", 1)
-    frac = F.when(F.instr(mantissa, ".") > 0, F.substring_index(mantissa, ".", -1)).otherwise(F.lit(""))
-    leading = F.regexp_replace(F.concat(int_part, frac), r"^0+", "")
-    core = F.regexp_replace(leading, r"0+$", "")
-    exponent = (F.when(exp_text == "", F.lit(0).cast("bigint")).otherwise(exp_text.try_cast("bigint"))
-                - F.length(frac) + (F.length(leading) - F.length(core)))
-    value = _from_normal_form(text.startswith("-"), core, exponent, precision, scale)
-    return F.when(text.rlike(AMOUNT_PATTERN), value)
+    t = f"_{out_col}"
+    df = df.withColumn(f"{t}_ok", text.rlike(AMOUNT_PATTERN)).withColumn(f"{t}_m", mantissa).withColumn(
+        f"{t}_x", exp_text)
+    df = df.withColumn(f"{t}_f", F.when(F.instr(F.col(f"{t}_m"), ".") > 0,
+                                        F.substring_index(F.col(f"{t}_m"), ".", -1)).otherwise(F.lit("")))
+    df = df.withColumn(f"{t}_l", F.regexp_replace(
+        F.concat(F.substring_index(F.col(f"{t}_m"), ".", 1), F.col(f"{t}_f")), r"^0+", ""))
+    df = df.withColumn(f"{t}_c", F.regexp_replace(F.col(f"{t}_l"), r"0+$", ""))
+    exponent = (F.when(F.col(f"{t}_x") == "", F.lit(0).cast("bigint")).otherwise(F.col(f"{t}_x").try_cast("bigint"))
+                - F.length(F.col(f"{t}_f")) + (F.length(F.col(f"{t}_l")) - F.length(F.col(f"{t}_c"))))
+    df = df.withColumn(f"{t}_e", exponent)
+    value = _from_normal_form(text.startswith("-"), F.col(f"{t}_c"), F.col(f"{t}_e"), precision, scale)
+    df = df.withColumn(out_col, F.when(F.col(f"{t}_ok"), value))
+    return df.drop(*[f"{t}_{x}" for x in ("ok", "m", "x", "f", "l", "c", "e")])
 
 
 def _abs_digits(unscaled: Column) -> Column:
     return F.abs(unscaled.cast("decimal(20,0)")).cast("string")
 
 
-def wire_to_decimal(unscaled: Column, scale: Column, precision: int, target_scale: int) -> Column:
-    """``unscaled x 10^-scale`` as ``decimal(precision, target_scale)``, or NULL when inexact or too big."""
-    leading = F.regexp_replace(_abs_digits(unscaled), r"^0+", "")
-    core = F.regexp_replace(leading, r"0+$", "")
-    exponent = (F.length(leading) - F.length(core)).cast("bigint") - scale.cast("bigint")
-    return F.when(unscaled.isNotNull() & scale.isNotNull(),
-                  _from_normal_form(unscaled < 0, core, exponent, precision, target_scale))
-
+def add_wire_decimal(df: DataFrame, unscaled_col: str, scale_col: str | None, out_col: str,
+                     precision: int, target_scale: int) -> DataFrame:
+    """Add ``out_col`` = ``unscaled x 10^-scale`` as ``decimal(precision, target_scale)``.
 
-def whole_to_decimal(unscaled: Column, precision: int, scale: int) -> Column:
-    """The member read as the whole value (the legacy convention), or NULL when it does not fit."""
-    return wire_to_decimal(unscaled, F.lit(0), precision, scale)
+    NULL when the value would need rounding or does not fit.  With
+    ``scale_col=None`` the member is read as the whole value (scale 0), which
+    is the legacy convention.
+    """
+    unscaled = F.col(unscaled_col)
+    scale = F.col(scale_col) if scale_col else F.lit(0)
+    t = f"_{out_col}"
+    df = df.withColumn(f"{t}_l", F.regexp_replace(_abs_digits(unscaled), r"^0+", ""))
+    df = df.withColumn(f"{t}_c", F.regexp_replace(F.col(f"{t}_l"), r"0+$", ""))
+    df = df.withColumn(f"{t}_e", (F.length(F.col(f"{t}_l")) - F.length(F.col(f"{t}_c"))).cast("bigint")
+                       - scale.cast("bigint"))
+    value = _from_normal_form(unscaled < 0, F.col(f"{t}_c"), F.col(f"{t}_e"), precision, target_scale)
+    df = df.withColumn(out_col, F.when(unscaled.isNotNull() & scale.isNotNull(), value))
+    return df.drop(f"{t}_l", f"{t}_c", f"{t}_e")
 
 
 def wire_decimal_text(unscaled: Column, scale: Column) -> Column:

@@ -28,6 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe._workers import ship_by_value
+
+ship_by_value(__name__)
+
 # ---------------------------------------------------------------------------
 # Encoding (Spark SQL)
 # ---------------------------------------------------------------------------
@@ -329,6 +333,53 @@ def _decoder(kind: str, value_col: str, out_schema: T.StructType):
     return decode_batches
 
 
+MARKET_KINDS = {"candle": CANDLE_FIELDS, "rolling": ROLLING_FIELDS}
+
+
+def _market_decoder(kind_col: str, value_col: str, out_schema: T.StructType):
+    import pyarrow as pa
+
+    raw_names = [f.name for f in raw_fields("rolling")]
+
+    def decode_batches(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(out_schema)
+        for batch in batches:
+            values = batch.column(value_col).to_pylist()
+            kinds = batch.column(kind_col).to_pylist()
+            columns = {name: [] for name in raw_names}
+            for kind, value in zip(kinds, values):
+                fields = MARKET_KINDS.get(kind)
+                if value is None:
+                    row, error = None, "null_value"
+                elif fields is None:
+                    row, error = None, "undecodable"
+                else:
+                    try:
+                        row, error = _flatten(decode_message(value, fields), fields), None
+                    except WireError:
+                        row, error = None, "undecodable"
+                for name in raw_names[:-1]:
+                    columns[name].append(None if row is None else row.get(name))
+                columns["wire_error"].append(error)
+            arrays = [pa.array(columns[f.name], type=f.type) if f.name in columns else batch.column(f.name)
+                      for f in arrow_schema]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return decode_batches
+
+
+def decode_market_records(df: DataFrame, kind_col: str = "kind", value_col: str = "value") -> DataFrame:
+    """Decode changelog values whose message kind ('candle' or 'rolling') is in ``kind_col``.
+
+    Adds the raw fields of the 24-hour statistics message (a superset of the
+    candle's); fields a candle lacks are NULL.
+    """
+    out_schema = T.StructType(list(df.schema.fields) + raw_fields("rolling"))
+    return df.mapInArrow(_market_decoder(kind_col, value_col, out_schema), out_schema)
+
+
 def decode_records(df: DataFrame, kind: str, value_col: str = "value") -> DataFrame:
     """Append the raw decoded fields of ``value_col`` (a ``kind`` message) to ``df``.
 

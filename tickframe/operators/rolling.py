@@ -31,11 +31,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe._workers import ship_by_value
 from tickframe.config import DAY_MS, HOUR_MS
 from tickframe.operators.dedup import dedup_trades
 from tickframe.operators.scan import running_aggregate
 from tickframe.schemas import PRICE, PRICE_CHANGE, ROLLING_COLUMNS, VOLUME
 
+ship_by_value(__name__)
+
 
 def _block_of(ts: str, block_ms: int):
     return F.expr(f"({ts} - pmod({ts}, {block_ms}L)) div {block_ms}L")
