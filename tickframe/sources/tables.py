@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.schemas import TABLE_SCHEMAS
@@ -18,12 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table (a parquet file or a folder of parquet files) as a stream.
+    """Read a table as a stream: a folder of Parquet files, or one Parquet file.
 
     New files dropped into the folder are picked up in later micro-batches,
-    which is how a log segment landing in storage behaves.
+    which is how a log segment landing in storage behaves.  A single-file
+    table is read as its folder filtered to that file name.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
     return reader.parquet(path)
