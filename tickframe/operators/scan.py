@@ -2,9 +2,8 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all rows of a key to
 one task, so one hot instrument (or log partition) would serialize the job.
-Instead the rows are range-partitioned on the ordering column into chunks of
-similar size (Spark samples the bounds), so a hot key is spread over many
-chunks.  Each chunk computes its local running aggregate, a small table of
+Instead the ordering column is cut into ranges of similar row counts at its
+approximate quantiles, so a hot key is spread over many chunks.  Each chunk computes its local running aggregate, a small table of
 chunk totals gives every chunk the aggregate of all earlier chunks of its
 key, and the two are combined.  Works for associative aggregates:
 max, min, sum and count.
@@ -31,35 +30,47 @@ def _combine(fn: str, local: Column, prior: Column) -> Column:
 
 
 def running_aggregate(df: DataFrame, key: str, order: str, measures: list[tuple[str, str, str]],
-                      inclusive: bool = True, chunks: int | None = None, dedup: bool = False) -> DataFrame:
+                      inclusive: bool = True, chunks: int | None = None, dedup: bool = False,
+                      cut_by: str | None = None) -> DataFrame:
     """Add running aggregates per ``key`` along ``order`` (which must be unique per row).
 
     ``measures`` holds ``(output name, function, input column)`` with function
     one of max, min, sum, count.  ``inclusive`` includes the current row in
     its own frame; otherwise the frame is the rows strictly before it (and
-    max/min of an empty frame are NULL).  ``dedup`` drops rows repeating an
-    ``order`` value; it shares the range exchange, so it costs no shuffle.
+    max/min of an empty frame are NULL).  ``dedup`` first drops rows
+    repeating an ``order`` value.
+
+    Chunks are cut at approximate quantiles of ``cut_by`` (default
+    ``order``; it must be numeric and ascend with ``order``).  The cut points
+    are one small aggregate (``chunks - 1`` values, like the sample Spark's
+    range partitioner takes) inlined as literals, so chunk ids depend only on
+    the data and every retry or re-planned branch sees the same chunks.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order))
     if dedup:
-        ranged = ranged.dropDuplicates([order])
-    ranged = ranged.withColumn("_chunk", F.spark_partition_id())
+        df = df.dropDuplicates([order])
+    cut = cut_by or order
+    probs = [i / n for i in range(1, n)]
+    bounds = df.select(F.percentile_approx(cut, probs, 10_000)).first()[0] if probs else None
+    if bounds:
+        chunk = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b <= F.col(cut)))
+    else:
+        chunk = F.lit(0)
+    chunked = df.withColumn("_chunk", chunk)
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = ranged.select("*", *[_AGG[fn](F.col(col)).over(local_w).alias(f"_loc_{name}")
-                                 for name, fn, col in measures])
+    local = chunked.select("*", *[_AGG[fn](F.col(col)).over(local_w).alias(f"_loc_{name}")
+                                  for name, fn, col in measures])
 
-    totals = ranged.groupBy(key, "_chunk").agg(*[_AGG[fn](F.col(col)).alias(f"_tot_{name}")
-                                                  for name, fn, col in measures])
+    totals = chunked.groupBy(key, "_chunk").agg(*[_AGG[fn](F.col(col)).alias(f"_tot_{name}")
+                                                   for name, fn, col in measures])
     prior_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(key, "_chunk", *[_ROLLUP[fn](F.col(f"_tot_{name}")).over(prior_w).alias(f"_pri_{name}")
                                            for name, fn, _ in measures])
 
     joined = local.join(prior, [key, "_chunk"], "left")
-    out = joined.select(*[c for c in df.columns],
-                        *[_combine(fn, F.col(f"_loc_{name}"), F.col(f"_pri_{name}")).alias(name)
-                          for name, fn, _ in measures])
-    return out
+    return joined.select(*df.columns,
+                         *[_combine(fn, F.col(f"_loc_{name}"), F.col(f"_pri_{name}")).alias(name)
+                           for name, fn, _ in measures])
