@@ -89,15 +89,14 @@ def add_wire_decimal(df: DataFrame, unscaled_col: str, scale_col: str | None, ou
 
 def wire_decimal_text(unscaled: Column, scale: Column) -> Column:
     """Plain text of ``unscaled x 10^-scale`` with exactly ``scale`` decimals ({-5, 2} is '-0.05')."""
-    digits = _abs_digits(unscaled)
-    padded = F.when(F.length(digits) < scale + 1, F.lpad(digits, (scale + 1).cast("int"), "0")).otherwise(digits)
-    n = F.length(padded)
-    with_point = F.concat(padded.substr(F.lit(1), n - scale), F.lit("."), padded.substr(n - scale + 1, scale))
-    whole = F.when(digits == "0", F.lit("0")).otherwise(
-        F.concat(digits, F.repeat(F.lit("0"), F.greatest(-scale, F.lit(0)).cast("int"))))
-    body = F.when(scale > 0, with_point).otherwise(whole)
-    return F.when(unscaled.isNotNull() & scale.isNotNull(),
-                  F.concat(F.when(unscaled < 0, F.lit("-")).otherwise(F.lit("")), body))
+    sign = F.when(unscaled < 0, F.lit("-")).otherwise(F.lit(""))
+    text = unscaled.cast("string")
+    digits = F.when(unscaled < 0, text.substr(F.lit(2), F.length(text))).otherwise(text)
+    width = F.greatest(F.length(digits), scale + 1)
+    padded = F.lpad(digits, width, "0")
+    fraction = F.concat(padded.substr(F.lit(1), width - scale), F.lit("."), padded.substr(width - scale + 1, scale))
+    whole = F.concat(digits, F.when(digits == "0", F.lit("")).otherwise(F.repeat(F.lit("0"), -scale)))
+    return F.concat(sign, F.when(scale > 0, fraction).otherwise(whole))
 
 
 def decimal_to_unscaled(value: Column, scale: int) -> Column:
