@@ -15,9 +15,10 @@ one task per instrument).  Time is cut into blocks of ``block_ms``, with
 * the whole blocks ``b - k + 1 .. b - 1``,
 * a prefix of block ``b`` up to ``t``.
 
-Every trade is copied once into block ``b + k`` with its time shifted by the
-span, so the suffix and the prefix come from two running windows over the
-same (instrument, block) partition, with no join.  The whole blocks come from
+Every trade is copied once (one ``explode``, one read) into block ``b + k``
+with its time shifted by the span, so the suffix and the prefix come from
+two running windows over the same (instrument, block) partition, with no
+join.  The whole blocks come from
 a small table of block totals (instruments x blocks) with a range frame.
 Partitions are one block of one instrument, so smaller blocks split a hot
 instrument further.
@@ -53,11 +54,13 @@ def rolling_stats(trades: DataFrame, span_ms: int = DAY_MS, block_ms: int = HOUR
     t = (trades if deduplicated else dedup_trades(trades)).select(
         "instrument_id", "seq", "ts_ms", "price", "quantity", _block_of("ts_ms", block_ms).alias("_blk"))
 
-    cur = t.select("instrument_id", "_blk", F.lit(0).alias("_role"), F.col("ts_ms").alias("_sort_ts"),
-                   "seq", "ts_ms", "price", "quantity")
-    prev = t.select("instrument_id", (F.col("_blk") + F.lit(k)).alias("_blk"), F.lit(1).alias("_role"),
-                    (F.col("ts_ms") + F.lit(span_ms)).alias("_sort_ts"), "seq", "ts_ms", "price", "quantity")
-    both = cur.unionByName(prev)
+    roles = F.explode(F.array(
+        F.struct(F.col("_blk").alias("b"), F.lit(0).alias("r"), F.col("ts_ms").alias("s")),
+        F.struct((F.col("_blk") + F.lit(k)).alias("b"), F.lit(1).alias("r"),
+                 (F.col("ts_ms") + F.lit(span_ms)).alias("s")))).alias("_c")
+    both = t.select("instrument_id", "seq", "ts_ms", "price", "quantity", roles).select(
+        "instrument_id", F.col("_c.b").alias("_blk"), F.col("_c.r").alias("_role"), F.col("_c.s").alias("_sort_ts"),
+        "seq", "ts_ms", "price", "quantity")
 
     is_cur = F.col("_role") == 0
     c_price, c_qty, c_ts = (F.when(is_cur, F.col(c)) for c in ("price", "quantity", "ts_ms"))
