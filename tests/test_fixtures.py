@@ -93,6 +93,7 @@ def test_trade_record_bytes_and_round_trip(spark):
 def test_decoder_flags_malformed_bytes():
     import pytest
 
+    # truncated varint, length past the end, wrong wire type, side 2, group wire type: made up for the test
     for bad in (b"\x08", b"\x3a\x05\x08", b"\x0a\x01\x00", b"\x30\x02", b"\x0f"):
         with pytest.raises(wire.WireError):
             wire.decode_message(bad, wire.TRADE_FIELDS)
@@ -114,6 +115,7 @@ def test_order_validation_reasons(spark):
         fields = dict(base, **kw)
         return "{" + ",".join(f'"{k}":{v}' for k, v in fields.items()) + "}"
 
+    # request bodies, including the broken ones, are made up for the test
     cases = [
         (body(), None), ("{broken", "malformed"), ('{"instrumentId":0,"side":0,"price":"5.00"}', "malformed"),
         (body(instrumentId=3), "unknown_instrument"), (body(instrumentId=-1), "unknown_instrument"),
