@@ -132,16 +132,18 @@ FROM rev GROUP BY 1, 2, 3
 """
 
 LATEST_STATE_SQL = """
-SELECT topic, key, arg_max(partition, "offset") AS partition, max("offset") AS "offset",
-       arg_max(value, "offset") AS value, timezone('UTC', arg_max("timestamp", "offset")) AS "timestamp"
-FROM market_updates GROUP BY topic, key
-HAVING arg_max(value, "offset") IS NOT NULL
+SELECT topic, key, partition, "offset", value, timezone('UTC', "timestamp") AS "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC) AS rn FROM market_updates)
+WHERE rn = 1 AND value IS NOT NULL
 """
 
 COALESCE_UPDATES_SQL = """
-SELECT topic, key, timezone('UTC', date_trunc('second', "timestamp")) AS second, max("offset") AS "offset",
-       arg_max(value, "offset") AS value
-FROM market_updates GROUP BY 1, 2, 3
+SELECT topic, key, second, "offset", value
+FROM (SELECT *, timezone('UTC', date_trunc('second', "timestamp")) AS second,
+             row_number() OVER (PARTITION BY topic, key, date_trunc('second', "timestamp")
+                                ORDER BY "offset" DESC) AS rn
+      FROM market_updates)
+WHERE rn = 1
 """
 
 TRAFFIC_AUDIT_SQL = """
