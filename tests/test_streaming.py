@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tickframe.operators import candles, lateness, rolling
+from tickframe.operators import audit, candles, feed, lateness, rolling
 from tickframe.plans.jobs import compact_changelogs
+from tickframe.sources.logs import decode_market_updates_full
 from tickframe.streaming import logs as stream_logs
 from tickframe.streaming import trades as stream_trades
 
@@ -37,19 +39,55 @@ def _feed(src: str, path: str) -> None:
     os.link(path, os.path.join(src, os.path.basename(path)))
 
 
-def test_stream_trades_equal_batch_across_restart(spark, sf0001):
-    _, files = _split(os.path.join(sf0001, "trades.parquet"), "seq", 3)
+def _out_of_order(table: pa.Table, folder: str, key: str) -> list[str]:
+    """Three files: the middle of the table, then its oldest rows with copies of the first file's, then the rest."""
+    table = table.sort_by(key)
+    n = table.num_rows
+    parts = [table.slice(n // 3, n // 3), pa.concat_tables([table.slice(0, n // 3), table.slice(n // 3, 50)]), table.slice(2 * (n // 3))]
+    paths = [os.path.join(folder, f"part-{i}.parquet") for i in range(3)]
+    for part, path in zip(parts, paths):
+        pq.write_table(part, path)
+    return paths
+
+
+def test_trade_streams_equal_batch_for_any_arrival(spark, sf0001, tmp_path):
+    """Old trades come days late and copies in different batches, with a restart before each file."""
+    files = _out_of_order(pq.read_table(os.path.join(sf0001, "trades.parquet")), str(tmp_path), "seq")
     src, _ = _staged(files)
-    out = {name: tempfile.mkdtemp(prefix=f"tickframe-{name}-") for name in ("late", "candles", "rolling")}
-    for i, f in enumerate(files):
+    out = {name: tempfile.mkdtemp(prefix=f"tickframe-{name}-") for name in ("late", "candles", "rolling", "service")}
+    for f in files:
         _feed(src, f)
         late = stream_trades.stream_late_trades(spark, src, out["late"])
         live = stream_trades.stream_candles(spark, src, out["candles"])
         state = stream_trades.stream_rolling_stats(spark, src, out["rolling"])
+        service = stream_trades.stream_aggregation_service(spark, src, out["service"])
     trades = spark.read.parquet(*files)
+    want = normalize(candles.candles(lateness.on_time_trades(trades)).collect())
+    stats = normalize(rolling.rolling_snapshot(trades).collect())
     assert normalize(late.collect()) == normalize(lateness.late_trades(trades).collect())
-    assert normalize(live.collect()) == normalize(candles.candles(lateness.on_time_trades(trades)).collect())
-    assert normalize(state.collect()) == normalize(rolling.rolling_snapshot(trades).collect())
+    assert normalize(live.collect()) == want
+    assert normalize(state.collect()) == stats
+    names = ["instrument_id", "open", "high", "low", "close", "volume", "trade_count", "start_time", "end_time"]
+    assert normalize(service.where("kind = 'candle'").select(*names).collect()) == normalize(
+        candles.candles(lateness.on_time_trades(trades)).select(*names).collect())
+    assert normalize(service.where("kind = 'rolling'").select(*names).collect()) == normalize(rolling.rolling_snapshot(trades).select(*names).collect())
+    log = spark.read.parquet(f"{out['service']}/rolling/changelog")
+    assert log.count() == log.select("partition", "offset").distinct().count() == trades.select("seq").distinct().count()
+
+
+def test_log_streams_lose_nothing_that_comes_late(spark, sf0001, tmp_path):
+    files = _out_of_order(pq.read_table(os.path.join(sf0001, "market_updates.parquet")), str(tmp_path), "timestamp")
+    src, _ = _staged(files)
+    audited, fed = tempfile.mkdtemp(prefix="tickframe-audit-"), tempfile.mkdtemp(prefix="tickframe-feed-")
+    sessions = spark.read.parquet(os.path.join(sf0001, "feed_sessions.parquet"))
+    for f in files:
+        _feed(src, f)
+        totals = stream_logs.stream_traffic_audit(spark, [src], audited)
+        deliveries = stream_logs.feed_service(spark, src, sessions, fed)
+    updates = spark.read.parquet(*files)
+    assert normalize(totals.collect()) == normalize(audit.traffic_audit(updates).collect())
+    want = feed.fan_out(feed.feed_messages(decode_market_updates_full(updates)), sessions).select(*deliveries.columns)
+    assert deliveries.count() == want.count() == deliveries.intersect(want).count()
 
 
 def test_stream_compaction_equals_batch_across_restart(spark, sf0001):
@@ -68,12 +106,13 @@ def test_stream_intake_appends_each_request_once(spark, sf0001):
     from tickframe.sources.tables import read_table
 
     _, files = _split(os.path.join(sf0001, "order_requests.parquet"), "request_id", 2)
+    files = files[::-1] + files[:1]  # older requests later, and some again
     src, _ = _staged(files)
     out = tempfile.mkdtemp(prefix="tickframe-intake-")
     instruments = read_table(spark, sf0001, "instruments")
     existing = read_table(spark, sf0001, "trade_log")
-    for f in files:
-        _feed(src, f)
+    for n, f in enumerate(files):
+        os.link(f, os.path.join(src, f"{n}.parquet"))
         outcomes = stream_logs.order_intake_stream(spark, src, instruments, existing, out)
     requests = spark.read.parquet(*files)
     want = orders.validate_orders(requests, instruments).select("request_id", "reject_reason")

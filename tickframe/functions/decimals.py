@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 AMOUNT_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
+# Most decimals, or zeros before the point, of an amount written as text.
+MAX_TEXT_SCALE = 400
+
+
 def _from_normal_form(negative: Column, core: Column, exponent: Column, precision: int, scale: int) -> Column:
     """``core x 10^exponent`` as ``decimal(precision, scale)`` when exact and fitting, else NULL.
 
@@ -27,7 +31,8 @@ def _from_normal_form(negative: Column, core: Column, exponent: Column, precisio
     cast of the scientific text never rounds.
     """
     int_digits = precision - scale
-    fits = (exponent >= -scale) & (F.length(core) + exponent <= int_digits)
+    # An exponent near the limits of its type counts as beyond reach, not as an error.
+    fits = (exponent >= -scale) & (exponent <= int_digits) & (F.length(core) + F.least(exponent, F.lit(int_digits)) <= int_digits)
     text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), core, F.lit("E"), exponent.cast("string"))
     target = f"decimal({precision},{scale})"
     return (F.when(core == "", F.lit(0).cast(target))
@@ -55,8 +60,9 @@ def add_exact_amount(df: DataFrame, text_col: str, out_col: str, precision: int,
     df = df.withColumn(f"{t}_l", F.regexp_replace(
         F.concat(F.substring_index(F.col(f"{t}_m"), ".", 1), F.col(f"{t}_f")), r"^0+", ""))
     df = df.withColumn(f"{t}_c", F.regexp_replace(F.col(f"{t}_l"), r"0+$", ""))
-    exponent = (F.when(F.col(f"{t}_x") == "", F.lit(0).cast("bigint")).otherwise(F.col(f"{t}_x").try_cast("bigint"))
-                - F.length(F.col(f"{t}_f")) + (F.length(F.col(f"{t}_l")) - F.length(F.col(f"{t}_c"))))
+    written = F.when(F.col(f"{t}_x") == "", F.lit(0).cast("bigint")).otherwise(F.col(f"{t}_x").try_cast("bigint"))
+    shift = F.length(F.col(f"{t}_l")) - F.length(F.col(f"{t}_c")) - F.length(F.col(f"{t}_f"))
+    exponent = F.try_add(written, shift.cast("bigint"))
     df = df.withColumn(f"{t}_e", exponent)
     value = _from_normal_form(text.startswith("-"), F.col(f"{t}_c"), F.col(f"{t}_e"), precision, scale)
     df = df.withColumn(out_col, F.when(F.col(f"{t}_ok"), value))
@@ -88,7 +94,11 @@ def add_wire_decimal(df: DataFrame, unscaled_col: str, scale_col: str | None, ou
 
 
 def wire_decimal_text(unscaled: Column, scale: Column) -> Column:
-    """Plain text of ``unscaled x 10^-scale`` with exactly ``scale`` decimals ({-5, 2} is '-0.05')."""
+    """Plain text of ``unscaled x 10^-scale`` with exactly ``scale`` decimals ({-5, 2} is '-0.05').
+
+    NULL for a scale beyond ``MAX_TEXT_SCALE`` to either side, which no amount has.
+    """
+    scale = F.when(F.abs(scale.cast("bigint")) <= MAX_TEXT_SCALE, scale)
     sign = F.when(unscaled < 0, F.lit("-")).otherwise(F.lit(""))
     text = unscaled.cast("string")
     digits = F.when(unscaled < 0, text.substr(F.lit(2), F.length(text))).otherwise(text)

@@ -115,7 +115,7 @@ def rolling_stats(trades: DataFrame, span_ms: int = DAY_MS, block_ms: int = HOUR
     )
 
 
-def _snapshot_frame(trades: DataFrame, span_ms: int) -> DataFrame:
+def _snapshot_frame(trades: DataFrame, span_ms: int, deduplicated: bool = False) -> DataFrame:
     """Deduplicated trades inside each instrument's current frame, with the anchor's seq.
 
     The anchor (largest ``(ts, seq)``) per instrument is a small aggregate;
@@ -127,7 +127,8 @@ def _snapshot_frame(trades: DataFrame, span_ms: int) -> DataFrame:
     inside = ((F.col("ts_ms") >= F.col("_a_ts") - F.lit(span_ms))
               & ((F.col("ts_ms") < F.col("_a_ts"))
                  | ((F.col("ts_ms") == F.col("_a_ts")) & (F.col("seq") <= F.col("_a_seq")))))
-    return trades.join(anchors, "instrument_id").where(inside).dropDuplicates(["seq"])
+    frame = trades.join(anchors, "instrument_id").where(inside)
+    return frame if deduplicated else frame.dropDuplicates(["seq"])
 
 
 def _snapshot_measures() -> list:
@@ -145,9 +146,9 @@ def _snapshot_measures() -> list:
     ]
 
 
-def rolling_snapshot(trades: DataFrame, span_ms: int = DAY_MS) -> DataFrame:
+def rolling_snapshot(trades: DataFrame, span_ms: int = DAY_MS, deduplicated: bool = False) -> DataFrame:
     """Current statistics per instrument, anchored at its last trade in ``(ts, seq)`` order."""
-    agg = _snapshot_frame(trades, span_ms).groupBy("instrument_id").agg(*_snapshot_measures())
+    agg = _snapshot_frame(trades, span_ms, deduplicated).groupBy("instrument_id").agg(*_snapshot_measures())
     return agg.withColumn("price_change", (F.col("close") - F.col("open")).cast(PRICE_CHANGE)).select(
         *ROLLING_COLUMNS)
 
@@ -173,11 +174,11 @@ def rolling_snapshot_with_trades(trades: DataFrame, span_ms: int = DAY_MS) -> Da
                       listed.alias("trades")).select(*ROLLING_COLUMNS, "trades")
 
 
-def running_extremes(trades: DataFrame, chunks: int | None = None) -> DataFrame:
+def running_extremes(trades: DataFrame) -> DataFrame:
     """All-time high and low per instrument as of each trade, in arrival order."""
     out = running_aggregate(trades, "instrument_id", "seq",
                             [("all_time_high", "max", "price"), ("all_time_low", "min", "price")],
-                            inclusive=True, chunks=chunks, dedup=True)
+                            inclusive=True, dedup=True)
     return out.select("seq", "instrument_id", "all_time_high", "all_time_low")
 
 

@@ -2,8 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all rows of a key to
 one task, so one hot instrument (or log partition) would serialize the job.
-Instead the ordering column is cut into ranges of similar row counts at its
-approximate quantiles, so a hot key is spread over many chunks.  Each chunk computes its local running aggregate, a small table of
+Instead the ordering column is cut into chunks of a fixed width, so a hot key
+is spread over many of them, and a row's chunk follows from the row alone: no
+pass over the data is needed, and every retry sees the same chunks.  Each chunk
+computes its local running aggregate, a small table of
 chunk totals gives every chunk the aggregate of all earlier chunks of its
 key, and the two are combined.  Works for associative aggregates:
 max, min, sum and count.
@@ -14,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Values of the ordering column in one chunk.
+CHUNK_WIDTH = 1 << 16
+
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 _ROLLUP = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}
 
@@ -30,7 +35,7 @@ def _combine(fn: str, local: Column, prior: Column) -> Column:
 
 
 def running_aggregate(df: DataFrame, key: str, order: str, measures: list[tuple[str, str, str]],
-                      inclusive: bool = True, chunks: int | None = None, dedup: bool = False,
+                      inclusive: bool = True, width: int = CHUNK_WIDTH, dedup: bool = False,
                       cut_by: str | None = None) -> DataFrame:
     """Add running aggregates per ``key`` along ``order`` (which must be unique per row).
 
@@ -40,24 +45,12 @@ def running_aggregate(df: DataFrame, key: str, order: str, measures: list[tuple[
     max/min of an empty frame are NULL).  ``dedup`` first drops rows
     repeating an ``order`` value.
 
-    Chunks are cut at approximate quantiles of ``cut_by`` (default
-    ``order``; it must be numeric and ascend with ``order``).  The cut points
-    are one small aggregate (``chunks - 1`` values, like the sample Spark's
-    range partitioner takes) inlined as literals, so chunk ids depend only on
-    the data and every retry or re-planned branch sees the same chunks.
+    A chunk spans ``width`` values of ``cut_by`` (default ``order``; it must
+    be an integer and ascend with ``order``).
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if dedup:
         df = df.dropDuplicates([order])
-    cut = cut_by or order
-    probs = [i / n for i in range(1, n)]
-    bounds = df.select(F.percentile_approx(cut, probs, 10_000)).first()[0] if probs else None
-    if bounds:
-        chunk = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b <= F.col(cut)))
-    else:
-        chunk = F.lit(0)
-    chunked = df.withColumn("_chunk", chunk)
+    chunked = df.withColumn("_chunk", F.expr(f"{cut_by or order} div {width}L"))
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)

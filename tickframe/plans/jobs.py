@@ -190,8 +190,17 @@ def trade_records_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.decode_trade_records(read_table(spark, tables_dir, "trade_log"))
 
 
+def _scanned_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The log's trades, once per partition and offset; ``skipped`` beside them counts the other records by error."""
+    path = fresh_path(spark, name)
+    logs.decode_trade_records(read_table(spark, tables_dir, "trade_log")).write.parquet(f"{path}/decoded")
+    decoded = spark.read.parquet(f"{path}/decoded")
+    logs.skipped_records(decoded).write.parquet(f"{path}/skipped")
+    return logs.scan_trade_log(decoded)
+
+
 def trade_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.trade_log_scan(read_table(spark, tables_dir, "trade_log"))
+    return _scanned_log(spark, tables_dir, "trade_log_scan")
 
 
 def decimal_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,11 +212,11 @@ def rekey_by_instrument(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candles.candles(logs.log_trades(read_table(spark, tables_dir, "trade_log")), deduplicated=True)
+    return candles.candles(_scanned_log(spark, tables_dir, "candles_from_log"), deduplicated=True)
 
 
 def rolling_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.rolling_snapshot(logs.log_trades(read_table(spark, tables_dir, "trade_log")))
+    return rolling.rolling_snapshot(_scanned_log(spark, tables_dir, "rolling_from_log"), deduplicated=True)
 
 
 # --- changelogs and the feed -------------------------------------------------

@@ -45,13 +45,18 @@ class UpsertTable:
         value = history.agg(F.max(WRITE_COL)).first()[0]
         return -1 if value is None else int(value)
 
-    def current(self, schema_like: DataFrame | None = None) -> DataFrame:
-        """The table's rows: the newest row per key, tombstones removed."""
+    def current(self, schema_like: DataFrame | None = None, where=None) -> DataFrame:
+        """The table's rows: the newest row per key, tombstones removed.
+
+        ``where`` keeps the scan to some rows; use it only on columns that all versions of a key share.
+        """
         history = self._history()
         if history is None:
             if schema_like is None:
                 raise FileNotFoundError(self.path)
             return schema_like.limit(0)
+        if where is not None:
+            history = history.where(where)
         order = [self.version_col, WRITE_COL] if self.version_col else [WRITE_COL]
         payload = [c for c in history.columns if c not in self.keys and c != WRITE_COL]
         latest = history.groupBy(*self.keys).agg(

@@ -9,7 +9,7 @@ topic, partition and offset and are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.config import TRADE_TOPIC
@@ -17,7 +17,7 @@ from tickframe.functions.decimals import add_wire_decimal
 from tickframe.functions.keys import instrument_key, key_instrument, key_window_start, kind_of_topic
 from tickframe.functions.wire import decode_market_records, decode_records
 from tickframe.operators.dedup import dedup_records
-from tickframe.schemas import LOG_RECORDS, PRICE, PRICE_CHANGE, QUANTITY, VOLUME
+from tickframe.schemas import PRICE, PRICE_CHANGE, QUANTITY, VOLUME
 
 TRADE_RECORD_COLUMNS = ["topic", "partition", "offset", "ts_ms", "order_id", "instrument_id", "side", "price",
                         "quantity", "error"]
@@ -70,11 +70,6 @@ def trade_log_scan(log: DataFrame) -> DataFrame:
     return scan_trade_log(decode_trade_records(log))
 
 
-def log_trades(log: DataFrame) -> DataFrame:
-    """The trade topic as a trade table (``seq`` = offset), ready for the trade operators."""
-    return trade_log_scan(log).select("seq", "ts_ms", "order_id", "instrument_id", "side", "price", "quantity")
-
-
 def rekey_by_instrument(log: DataFrame) -> DataFrame:
     """Records keyed by the instrument in their payload instead of their incoming key."""
     d = _decoded_trades(log).where(F.col("error").isNull())
@@ -172,20 +167,6 @@ def changelog_tail(updates: DataFrame, start_ms: int) -> DataFrame:
                        key_window_start(F.col("key"), kind).alias("window_start"), "value")
 
 
-# ---------------------------------------------------------------------------
-# Writing logs
-# ---------------------------------------------------------------------------
-
-def read_log(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read one or more log tables (files or folders of Parquet) as one log."""
-    return spark.read.schema(LOG_RECORDS).parquet(*paths)
-
-
-def append_log(records: DataFrame, path: str) -> None:
-    """Append Kafka-shaped records to a log table folder."""
-    records.select(*[f.name for f in LOG_RECORDS.fields]).write.mode("append").parquet(path)
-
-
 def next_offsets(log: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
     """Per partition of ``topic``: the first free offset (largest existing offset + 1)."""
     return (log.where(F.col("topic") == topic).groupBy("partition")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import feed as feed_ops
-from tickframe.operators.audit import AUDIT_COLUMNS, audit_measures
+from tickframe.operators.audit import AUDIT_COLUMNS, audit_measures, value_sizes
 from tickframe.operators.orders import quarantine, validate_orders, execution_reports
 from tickframe.plans.intake import number_records
 from tickframe.plans.jobs import COMPACTED_COLUMNS
 from tickframe.plans.tables import UpsertTable
-from tickframe.sources.logs import decode_market_updates_full, market_columns
+from tickframe.sources.logs import decode_market_updates_full, market_columns, next_offsets
 from tickframe.sources.tables import read_stream
-from tickframe.streaming.common import BATCH_COL, read_batches, run_available, write_batch
+from tickframe.streaming.common import BATCH_COL, read_batches, run_stream, unseen, write_batch
 
 LOG_KEY = ["topic", "partition", "offset"]
 
@@ -37,50 +37,53 @@ def stream_changelog_compaction(spark: SparkSession, source: str, out_dir: str)
             decoded, ["topic", "partition", "offset"])
         table.upsert(rows.select(*COMPACTED_COLUMNS, "_tomb"), write_id=batch_id, deleted_col="_tomb")
 
-    run_available(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return table.current().select(*COMPACTED_COLUMNS)
 
 
-def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str,
-                         dedup_horizon: str = "1 hour") -> DataFrame:
+def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Live traffic totals per topic and key over several log streams.
 
-    Copies (same topic, partition, offset) are dropped across batches within
-    ``dedup_horizon`` of record time; totals are upserted after every batch.
+    The lengths of all records are kept by offset, so a copy counts once
+    whenever it arrives; the totals of the keys of a batch are updated after it.
     """
-    streams = [read_stream(spark, s, "trade_log") for s in sources]
+    streams = [value_sizes(read_stream(spark, s, "trade_log")) for s in sources]
     union = streams[0]
     for other in streams[1:]:
         union = union.unionByName(other)
-    unique = union.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(LOG_KEY)
-    totals = unique.groupBy("topic", "key").agg(*audit_measures())
     table = UpsertTable(spark, f"{out_dir}/totals", ["topic", "key"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, write_id=batch_id)
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
+        write_batch(unseen(batch, f"{out_dir}/sizes", batch_id, LOG_KEY, "offset"), f"{out_dir}/sizes", batch_id)
+        sizes = read_batches(spark, f"{out_dir}/sizes").where(F.col(BATCH_COL) == batch_id)
+        write_batch(sizes.groupBy("topic", "key").agg(*audit_measures()), f"{out_dir}/parts", batch_id)
+        parts = read_batches(spark, f"{out_dir}/parts").where(F.col(BATCH_COL) <= batch_id)
+        changed = parts.where(F.col(BATCH_COL) == batch_id).select(F.col("topic").alias("_topic"), F.col("key").alias("_key"))
+        parts = parts.join(changed, (F.col("topic") == F.col("_topic")) & F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+        table.upsert(parts.groupBy("topic", "key").agg(
+            F.sum("records").alias("records"), F.sum("total_bytes").alias("total_bytes"), F.max("max_bytes").alias("max_bytes"),
+            F.sum("null_values").alias("null_values")), write_id=batch_id)
+
+    run_stream(union.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
     return table.current().select(*AUDIT_COLUMNS)
 
 
 FEED_DELIVERY_COLUMNS = ["session_id", "topic", "partition", "offset", "kind", "instrument_id", "ts_ms", "json"]
 
 
-def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir: str,
-                 dedup_horizon: str = "1 hour") -> DataFrame:
+def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Tail both changelogs and deliver every message to the sessions open at its time.
 
-    Per batch: decode keys and values, render each view as JSON once, merge
-    both kinds, fan out to sessions, and count skipped records.  Copies are
-    dropped across batches within ``dedup_horizon``; deliveries are written
-    per batch, so a restart neither loses nor repeats one.
+    Per batch: leave out records that an earlier batch had, decode keys and
+    values, render each view as JSON once, merge both kinds, fan out to
+    sessions, and count skipped records.  Deliveries are written per batch, so
+    a restart neither loses nor repeats one.
     """
     updates = read_stream(spark, source, "market_updates")
-    unique = updates.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(LOG_KEY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        full = decode_market_updates_full(batch, deduplicate=False)
-        full.write.mode("overwrite").parquet(f"{out_dir}/staging/{BATCH_COL}={batch_id}")
+        new = unseen(batch, f"{out_dir}/staging", batch_id, LOG_KEY, "offset")
+        write_batch(decode_market_updates_full(new, deduplicate=False), f"{out_dir}/staging", batch_id)
         full = spark.read.parquet(f"{out_dir}/staging/{BATCH_COL}={batch_id}")
         skipped = full.where(F.col("error").isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("records"))
         write_batch(skipped, f"{out_dir}/skipped", batch_id)
@@ -88,40 +91,41 @@ def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir:
         write_batch(feed_ops.fan_out(messages, sessions).select(*FEED_DELIVERY_COLUMNS),
                     f"{out_dir}/deliveries", batch_id)
 
-    run_available(unique.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
     return read_batches(spark, f"{out_dir}/deliveries").select(*FEED_DELIVERY_COLUMNS)
 
 
 def order_intake_stream(spark: SparkSession, source: str, instruments: DataFrame, existing_log: DataFrame,
-                        out_dir: str, dedup_horizon: str = "1 day") -> DataFrame:
+                        out_dir: str, trigger: dict | None = None) -> DataFrame:
     """The intake job on a stream of order requests, appending to the trade log once per request.
 
-    Copies of a request are dropped across batches within ``dedup_horizon``
-    of receive time.  Each batch numbers its records after the existing log
-    and after every earlier batch's segment (never its own, so a replayed
-    batch rewrites the same offsets), and writes its log segment, quarantine
-    and outcomes into its batch folder.
+    A batch leaves out requests that an earlier one decided, however long ago.
+    It numbers its records from the ends that the batches before it left
+    (never its own, so a replayed batch writes the same offsets again), and
+    writes its log segment, quarantine, outcomes and new ends into its batch folder.
     """
-    requests = read_stream(spark, source, "order_requests").withColumn(
-        "_received", F.timestamp_millis(F.col("received_ms")))
-    unique = requests.withWatermark("_received", dedup_horizon).dropDuplicatesWithinWatermark(["request_id"])
-    log_dir = f"{out_dir}/log"
+    requests = read_stream(spark, source, "order_requests")
+    log_dir, ends_dir = f"{out_dir}/log", f"{out_dir}/ends"
+
+    def ends(batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return next_offsets(existing_log)
+        earlier = read_batches(spark, ends_dir).where(F.col(BATCH_COL) < batch_id)
+        return earlier.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("_received")
-        validated = validate_orders(batch, instruments)
-        write_batch(validated, f"{out_dir}/validated", batch_id)
+        write_batch(unseen(batch, f"{out_dir}/requests", batch_id, ["request_id"], "request_id"), f"{out_dir}/requests", batch_id)
+        new = spark.read.schema(batch.schema).parquet(f"{out_dir}/requests/{BATCH_COL}={batch_id}")
+        write_batch(validate_orders(new, instruments), f"{out_dir}/validated", batch_id)
         validated = spark.read.parquet(f"{out_dir}/validated/{BATCH_COL}={batch_id}")
-        appended = read_batches(spark, log_dir, existing_log.withColumn(BATCH_COL, F.lit(0)))
-        earlier = appended.where(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
-        numbered = number_records(execution_reports(validated), existing_log.unionByName(earlier))
-        write_batch(numbered, f"{out_dir}/numbered", batch_id)
+        write_batch(number_records(execution_reports(validated), ends(batch_id)), f"{out_dir}/numbered", batch_id)
         numbered = spark.read.parquet(f"{out_dir}/numbered/{BATCH_COL}={batch_id}")
         write_batch(numbered.drop("request_id"), log_dir, batch_id)
-        write_batch(quarantine(validated, batch), f"{out_dir}/quarantine", batch_id)
+        write_batch(next_offsets(numbered).union(ends(batch_id)).groupBy("partition").agg(F.max("next_offset").alias("next_offset")), ends_dir, batch_id)
+        write_batch(quarantine(validated, new), f"{out_dir}/quarantine", batch_id)
         outcomes = validated.select("request_id", "reject_reason").join(
             numbered.select("request_id", "partition"), "request_id", "left")
         write_batch(outcomes, f"{out_dir}/outcomes", batch_id)
 
-    run_available(unique.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_stream(requests.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
     return read_batches(spark, f"{out_dir}/outcomes").select("request_id", "reject_reason", "partition")
