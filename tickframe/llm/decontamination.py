@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import texts, words
+from tickframe.llm.shared import pieces, texts, words
 
 Q = 16
 BAND = 32
@@ -157,7 +157,7 @@ def _search(documents: DataFrame, index: Items) -> DataFrame:
 
     def search(batches):
         index = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), map(normalised, texts(batch["text"]))):
                 rows += [(doc, index.ids[k], edits, start, text[start:end].decode("utf-8", "replace")) for k, edits, start, end in find_items(text, index)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import saved, texts
+from tickframe.llm.shared import pieces, saved, texts
 
 SHARD_LINES = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -79,7 +79,7 @@ def frequent_lines(documents: DataFrame, min_documents: int) -> DataFrame:
     """``(h1, h2, documents)`` for each non-empty line found in at least ``min_documents`` rows of ``documents(text)``."""
 
     def hashed(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             found = Counter()
             for text in texts(batch["text"]):
                 found.update({line_hash(x) for x in (text or b"").split(b"\n") if x.strip()})
@@ -161,7 +161,7 @@ def _without(documents: DataFrame, index: DataFrame, shards: int) -> DataFrame:
         return out
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             lines = [(t or b"").split(b"\n") for t in texts(batch["text"])]
             found = counts(_keys(line_hash(x) for own in lines for x in own))
             rows, at = [], 0

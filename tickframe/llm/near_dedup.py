@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe._workers import ship_by_value
 from tickframe.llm.components import connected_components
-from tickframe.llm.shared import probably_in, saved, texts, words
+from tickframe.llm.shared import pieces, probably_in, saved, texts, words
 
 CHUNKS, WIDTH = 15, 5
 VALUES = CHUNKS * WIDTH
@@ -59,7 +59,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 def _sign(documents: DataFrame, size: int) -> DataFrame:
     def sign(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for text in texts(batch["text"]):
                 found = shingles(text, size)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import texts
+from tickframe.llm.shared import pieces, texts
 
 # Hashed features: word, pair of neighbours, pair with one word between.
 FEATURE_BITS = 20
@@ -67,7 +67,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000):
     chosen = some[0].union(some[1])
 
     def featurise(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             found = [np.unique(features(t)).astype(np.int32) for t in texts(batch["text"])]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             values = np.concatenate(found) if found else np.zeros(0, np.int32)
@@ -95,7 +95,7 @@ def toxicity_scores(documents: DataFrame, model) -> DataFrame:
         ids, values = weights.value
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[ids] = values
-        for batch in batches:
+        for batch in pieces(batches):
             sums = []
             for text in texts(batch["text"]):
                 found = features(text)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import saved
+from tickframe.llm.shared import pieces, saved
 from tickframe.session import fresh_path
 
 SEGMENT_BYTES = 1 << 20
@@ -94,7 +94,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisits = saved(digests.join(first, "digest").where("page <> first").select("page", "first").distinct(), "revisits")
 
     def write(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             lines = [x for row in zip(*(c.to_pylist() for c in batch.columns)) for x in _page_records(*row)]
             # Spark keeps the bytes of a string column as they are, also where they are no text.
             yield pa.record_batch([pa.array(lines, pa.binary())], names=["value"])
