@@ -42,13 +42,17 @@ def _renamed(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Links ``(high, low)`` from each node to a smaller one, followed to their ends."""
-    links = saved(links, "components")
-    while True:
+    """Links ``(high, low)`` from each node to a smaller one, followed to their ends.
+
+    Each round doubles the steps of the links that can still go on; those at their ends are joined no more.
+    """
+    links = active = saved(links, "components")
+    ended = links.limit(0)
+    while not active.isEmpty():
         onward = links.select(F.col("high").alias("_via"), F.col("low").alias("_end"))
-        links = saved(links.join(onward, F.col("low") == F.col("_via"), "left").select(
+        step = saved(active.join(onward, F.col("low") == F.col("_via"), "left").select(
             "high", F.coalesce("_end", "low").alias("low"), F.col("_end").isNotNull().alias("moved")), "components")
-        moved = not links.where("moved").isEmpty()
-        links = links.drop("moved")
-        if not moved:
-            return links
+        ended = ended.union(step.where("not moved").drop("moved"))
+        active = step.where("moved").drop("moved")
+        links = ended.union(active)
+    return links
