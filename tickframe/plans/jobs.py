@@ -17,7 +17,7 @@ from tickframe.functions.decimals import decimal_to_unscaled, whole_price_unscal
 from tickframe.functions.feed_json import candle_json, rolling_json
 from tickframe.functions.keys import candle_key, instrument_key, log_partition
 from tickframe.functions.wire import candle_value, rolling_value, trade_value
-from tickframe.operators import audit, candles, changelog, feed, lateness, orders, rolling
+from tickframe.operators import activity, audit, candles, changelog, feed, lateness, orders, rolling
 from tickframe.operators.dedup import dedup_trades
 from tickframe.plans.intake import run_intake
 from tickframe.plans.tables import UpsertTable
@@ -55,6 +55,14 @@ def turnover_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.turnover_vwap(_trades(spark, tables_dir))
 
 
+def instrument_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.instrument_activity(_trades(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
+def market_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.market_movers(_trades(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
 def legacy_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.legacy_candles(lateness.on_time_trades(_trades(spark, tables_dir)))
 
