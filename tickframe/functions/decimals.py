@@ -106,7 +106,7 @@ def wire_decimal_text(unscaled: Column, scale: Column) -> Column:
     padded = F.lpad(digits, width, "0")
     fraction = F.concat(padded.substr(F.lit(1), width - scale), F.lit("."), padded.substr(width - scale + 1, scale))
     whole = F.concat(digits, F.when(digits == "0", F.lit("")).otherwise(F.repeat(F.lit("0"), -scale)))
-    return F.concat(sign, F.when(scale > 0, fraction).otherwise(whole))
+    return F.when(scale.isNotNull(), F.concat(sign, F.when(scale > 0, fraction).otherwise(whole)))
 
 
 def decimal_to_unscaled(value: Column, scale: int) -> Column:
