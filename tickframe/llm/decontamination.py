@@ -9,11 +9,13 @@ the bound are aligned with the item.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,10 +155,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edits: float =
 
 
 def _search(documents: DataFrame, index: Items) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
     def search(batches):
-        index = shared.value
+        index = pickle.loads(shared.value)
         for batch in pieces(batches):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), map(normalised, texts(batch["text"]))):

@@ -10,6 +10,7 @@ share follows from its count.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from dataclasses import dataclass
 from itertools import repeat
@@ -17,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,11 +171,11 @@ def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
     Models are averaged 32 at a time, so neither a task nor the driver holds more.
     """
     first = start(vocab.shares)
-    shared = documents.sparkSession.sparkContext.broadcast((vocab, first))
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, first)))
     schema = "part long, tokens double, weights binary"
 
     def learn(batches):
-        vocab, first = shared.value
+        vocab, first = pickle.loads(shared.value)
         trainer = Trainer(first, vocab.shares, 5)
         for batch in batches:
             _, classes, _, _ = vocab.encode(batch["text"])
@@ -217,10 +219,10 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = saved(token_counts(training), "token_counts")
     vocab = vocabulary(counts)
     tables = log_tables(train(training, vocab))
-    shared = documents.sparkSession.sparkContext.broadcast((vocab, tables))
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, tables)))
 
     def score(batches):
-        vocab, (near, far, norm) = shared.value
+        vocab, (near, far, norm) = pickle.loads(shared.value)
         logs, sizes = np.log10(vocab.counts + 1.0), np.log10(vocab.group_sizes)
         for batch in batches:
             places, classes, lengths, others = vocab.encode(batch["text"])
