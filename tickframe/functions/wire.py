@@ -116,10 +116,19 @@ def candle_value() -> Column:
     ])
 
 
-def rolling_value() -> Column:
-    """24-hour statistics message bytes from a rolling DataFrame; the trade list is left out."""
+def listed_trade(trade: str) -> Column:
+    """An entry of the trade list in a 24-hour statistics message, as hex text; ``trade`` holds ``trade_value`` bytes."""
+    return F.expr(f"concat('{_tag_hex(2, LENGTH_DELIMITED)}', {_varint_hex_sql(f'octet_length({trade})')}, hex({trade}))")
+
+
+def rolling_value(trade_list: str = "''") -> Column:
+    """24-hour statistics message bytes from a rolling DataFrame.
+
+    ``trade_list`` names a column with the joined ``listed_trade`` entries; by default the list is left out.
+    """
     return _message([
         _int_field_sql(1, "instrument_id"),
+        trade_list,
         _decimal_field_sql(3, _unscaled_sql("volume", 0), 0),
         _decimal_field_sql(4, _unscaled_sql("price_change", 2), 2),
         _decimal_field_sql(5, _unscaled_sql("open", 2), 2),

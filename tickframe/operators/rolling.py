@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 
 from tickframe._workers import ship_by_value
 from tickframe.config import DAY_MS, HOUR_MS
+from tickframe.functions.keys import instrument_key, log_partition
+from tickframe.functions.wire import listed_trade, rolling_value, trade_value
 from tickframe.operators.dedup import dedup_trades
 from tickframe.operators.scan import running_aggregate
 from tickframe.schemas import PRICE, PRICE_CHANGE, ROLLING_COLUMNS, VOLUME
@@ -174,6 +176,20 @@ def rolling_snapshot_with_trades(trades: DataFrame, span_ms: int = DAY_MS) -> Da
                       listed.alias("trades")).select(*ROLLING_COLUMNS, "trades")
 
 
+def rolling_records_with_trades(trades: DataFrame, span_ms: int = DAY_MS) -> DataFrame:
+    """Each instrument's current statistics as a changelog record that lists the frame's trades by ``(ts, seq)``.
+
+    Trades are encoded before they are gathered, so only the joining of the
+    bytes is left to the task that holds an instrument's list.
+    """
+    frame = _snapshot_frame(trades, span_ms).withColumn("_trade", trade_value())
+    entry = F.struct("ts_ms", "seq", listed_trade("_trade").alias("entry"))
+    agg = frame.groupBy("instrument_id").agg(*_snapshot_measures(), F.sort_array(F.collect_list(entry)).alias("_list"))
+    agg = agg.withColumn("price_change", F.col("close") - F.col("open")).withColumn("_listed", F.array_join("_list.entry", ""))
+    return agg.select("instrument_id", instrument_key(F.col("instrument_id")).alias("key"), rolling_value("_listed").alias("value"),
+                      log_partition(F.col("instrument_id")).alias("partition"), F.timestamp_millis("end_time").alias("timestamp"))
+
+
 def running_extremes(trades: DataFrame) -> DataFrame:
     """All-time high and low per instrument as of each trade, in arrival order."""
     out = running_aggregate(trades, "instrument_id", "seq",

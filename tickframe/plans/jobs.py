@@ -17,7 +17,7 @@ from tickframe.functions.decimals import decimal_to_unscaled, whole_price_unscal
 from tickframe.functions.feed_json import candle_json, rolling_json
 from tickframe.functions.keys import candle_key, instrument_key, log_partition
 from tickframe.functions.wire import candle_value, rolling_value, trade_value
-from tickframe.operators import activity, audit, candles, changelog, feed, lateness, orders, rolling
+from tickframe.operators import activity, audit, candles, changelog, feed, lateness, orders, reconcile, rolling, series
 from tickframe.operators.dedup import dedup_trades
 from tickframe.plans.intake import run_intake
 from tickframe.plans.tables import UpsertTable
@@ -55,6 +55,14 @@ def turnover_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.turnover_vwap(_trades(spark, tables_dir))
 
 
+def candles_with_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.candles_with_gaps(_trades(spark, tables_dir))
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.return_correlation(_trades(spark, tables_dir))
+
+
 def instrument_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.instrument_activity(_trades(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
@@ -167,6 +175,14 @@ def rolling_changelog_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*changelog.SINK_COLUMNS)
 
 
+def rolling_publish_with_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each instrument's current statistics, trade list included, to a changelog table and return them."""
+    path = fresh_path(spark, "rolling_with_trades")
+    records = rolling.rolling_records_with_trades(_trades(spark, tables_dir))
+    records.withColumn("topic", F.lit(ROLLING_TOPIC)).write.parquet(path)
+    return spark.read.parquet(path).drop("topic")
+
+
 # --- wire records --------------------------------------------------------------
 
 def trade_records_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,6 +295,34 @@ def feed_reach_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.reach_by_hour(market_feed(spark, tables_dir), _sessions(spark, tables_dir))
 
 
+def session_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.session_lag(logs.decode_market_updates_full(_updates(spark, tables_dir)), _sessions(spark, tables_dir))
+
+
+def session_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.session_snapshot(market_feed(spark, tables_dir), _sessions(spark, tables_dir))
+
+
+def changelog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile(_scanned_log(spark, tables_dir, "reconciliation"), market_update_decode(spark, tables_dir))
+
+
+def repair_stale_states(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
+    """Append the newest state of each stale key to the changelog, as a segment at ``path``, and list those keys.
+
+    Over the changelog with that segment, a second run finds and appends nothing.
+    """
+    reconcile.stale_states(logs.decode_market_updates(updates), updates).write.parquet(f"{path}/stale")
+    stale = spark.read.parquet(f"{path}/stale")
+    reconcile.repair_records(stale, updates).write.parquet(f"{path}/changelog")
+    return stale
+
+
+def stale_state_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stale = repair_stale_states(spark, _updates(spark, tables_dir), fresh_path(spark, "stale_state_repair"))
+    return stale.select("kind", "instrument_id", "window_start", "partition", "current_offset", "newest_offset", "value")
+
+
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.latest_state(_updates(spark, tables_dir))
 

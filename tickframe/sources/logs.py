@@ -34,9 +34,11 @@ def _decoded_trades(log: DataFrame) -> DataFrame:
     return raw.withColumn("error", error)
 
 
-def decode_trade_records(log: DataFrame) -> DataFrame:
+def decode_trade_records(log: DataFrame, *keep: str) -> DataFrame:
     """Trade log records as typed trade columns; undecodable records flagged in ``error``.
 
+    ``keep`` names columns of the log (value, timestamp) to carry along.
+
     error is 'null_value', 'undecodable' (malformed bytes, wrong wire type,
     side other than BUY/SELL) or 'bad_decimal' (price not exactly
     decimal(18,2) or quantity not exactly decimal(18,0)); decoded columns are
@@ -50,7 +52,7 @@ def decode_trade_records(log: DataFrame) -> DataFrame:
         F.when(ok, F.col("instrument_id")).alias("instrument_id"),
         F.when(ok, F.when(F.col("side_code") == 1, F.lit("SELL")).otherwise(F.lit("BUY"))).alias("side"),
         F.when(ok, F.col("_price")).alias("price"), F.when(ok, F.col("_quantity")).alias("quantity"),
-        "error")
+        "error", *keep)
 
 
 def scan_trade_log(decoded: DataFrame) -> DataFrame:

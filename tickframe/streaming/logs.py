@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.config import DAY_MS
 from tickframe.operators import feed as feed_ops
 from tickframe.operators.audit import AUDIT_COLUMNS, audit_measures, value_sizes
+from tickframe.operators.candles import window_start
 from tickframe.operators.orders import quarantine, validate_orders, execution_reports
 from tickframe.plans.intake import number_records
 from tickframe.plans.jobs import COMPACTED_COLUMNS
 from tickframe.plans.tables import UpsertTable
-from tickframe.sources.logs import decode_market_updates_full, market_columns, next_offsets
+from tickframe.sources.logs import decode_market_updates_full, decode_trade_records, market_columns, next_offsets
 from tickframe.sources.tables import read_stream
 from tickframe.streaming.common import BATCH_COL, read_batches, run_stream, unseen, write_batch
 
@@ -129,3 +131,37 @@ def order_intake_stream(spark: SparkSession, source: str, instruments: DataFrame
 
     run_stream(requests.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
     return read_batches(spark, f"{out_dir}/outcomes").select("request_id", "reject_reason", "partition")
+
+
+def trade_history_load(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Land the trade log in a history table by day, and what cannot be read in a quarantine; return both counted.
+
+    A record lands once, whenever its copies arrive.  ``day_start`` is the UTC
+    day of the record's time.  With ``trigger={"processingTime": "1 second"}``
+    the load runs until it is stopped.
+    """
+    log = read_stream(spark, source, "trade_log")
+    history, quarantined = f"{out_dir}/history", f"{out_dir}/quarantine"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(unseen(batch, history, batch_id, LOG_KEY, "offset"), quarantined, batch_id, LOG_KEY, "offset")
+        records = decode_trade_records(new, "value", "timestamp").withColumn(
+            "day_start", window_start(F.unix_millis("timestamp"), DAY_MS)).persist()
+        write_batch(records.where("error is null").drop("error", "value"), history, batch_id, "day_start")
+        write_batch(records.where("error is not null").select(*LOG_KEY, "timestamp", "day_start", "error", "value"), quarantined, batch_id)
+        records.unpersist()
+
+    run_stream(log.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
+    return landed_records(spark, out_dir)
+
+
+def landed_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per topic, partition and day: the records that ``trade_history_load`` has landed in ``out_dir``, by outcome."""
+    nothing = spark.createDataFrame([], "topic string, partition int, offset bigint, day_start bigint, error string")
+    good = read_batches(spark, f"{out_dir}/history", nothing).select(*LOG_KEY, F.col("day_start").cast("bigint"), F.lit(None).cast("string").alias("error"))
+    bad = read_batches(spark, f"{out_dir}/quarantine", nothing).select(*LOG_KEY, "day_start", "error")
+    errors = {"null_values": "null_value", "undecodable": "undecodable", "bad_decimals": "bad_decimal"}
+    return good.unionByName(bad).groupBy("topic", "partition", "day_start").agg(
+        F.count("*").alias("records"), F.count_if(F.col("error").isNull()).alias("trades"),
+        *[F.count_if(F.col("error") == e).alias(c) for c, e in errors.items()],
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
