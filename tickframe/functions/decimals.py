@@ -98,15 +98,13 @@ def wire_decimal_text(unscaled: Column, scale: Column) -> Column:
 
     NULL for a scale beyond ``MAX_TEXT_SCALE`` to either side, which no amount has.
     """
+    # Spark repeats the code of a part wherever it is used; many texts in one query would be too much code to compile.
     scale = F.when(F.abs(scale.cast("bigint")) <= MAX_TEXT_SCALE, scale)
-    sign = F.when(unscaled < 0, F.lit("-")).otherwise(F.lit(""))
-    text = unscaled.cast("string")
-    digits = F.when(unscaled < 0, text.substr(F.lit(2), F.length(text))).otherwise(text)
-    width = F.greatest(F.length(digits), scale + 1)
-    padded = F.lpad(digits, width, "0")
-    fraction = F.concat(padded.substr(F.lit(1), width - scale), F.lit("."), padded.substr(width - scale + 1, scale))
-    whole = F.concat(digits, F.when(digits == "0", F.lit("")).otherwise(F.repeat(F.lit("0"), -scale)))
-    return F.when(scale.isNotNull(), F.concat(sign, F.when(scale > 0, fraction).otherwise(whole)))
+    digits = F.translate(unscaled.cast("string"), "-", "")
+    padded = F.lpad(digits, F.greatest(F.length(digits), scale + 1), "0")
+    fraction = F.overlay(padded, F.lit("."), F.length(padded) - scale + 1, F.lit(0))
+    whole = F.concat(digits, F.repeat(F.when(unscaled == 0, "").otherwise("0"), -scale))
+    return F.concat(F.when(unscaled < 0, "-").otherwise(""), F.when(scale > 0, fraction).otherwise(whole))
 
 
 def decimal_to_unscaled(value: Column, scale: int) -> Column:

@@ -277,22 +277,28 @@ def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_sessions")
 
 
+def _feed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's messages without their text, written once: the jobs on deliveries read them several times."""
+    path = fresh_path(spark, "feed_times")
+    market_feed(spark, tables_dir).drop("json").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def subscriber_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = market_feed(spark, tables_dir)
-    return feed.fan_out(msgs, _sessions(spark, tables_dir)).select(
+    return feed.fan_out(_feed_times(spark, tables_dir), _sessions(spark, tables_dir)).select(
         "session_id", "topic", "partition", "offset", "kind", "ts_ms")
 
 
 def feed_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.delivery_counts(market_feed(spark, tables_dir), _sessions(spark, tables_dir))
+    return feed.delivery_counts(_feed_times(spark, tables_dir), _sessions(spark, tables_dir))
 
 
 def feed_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.audience(market_feed(spark, tables_dir), _sessions(spark, tables_dir))
+    return feed.audience(_feed_times(spark, tables_dir), _sessions(spark, tables_dir))
 
 
 def feed_reach_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.reach_by_hour(market_feed(spark, tables_dir), _sessions(spark, tables_dir))
+    return feed.reach_by_hour(_feed_times(spark, tables_dir), _sessions(spark, tables_dir))
 
 
 def session_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
