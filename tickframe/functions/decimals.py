@@ -69,10 +69,6 @@ def add_exact_amount(df: DataFrame, text_col: str, out_col: str, precision: int,
     return df.drop(*[f"{t}_{x}" for x in ("ok", "m", "x", "f", "l", "c", "e")])
 
 
-def _abs_digits(unscaled: Column) -> Column:
-    return F.abs(unscaled.cast("decimal(20,0)")).cast("string")
-
-
 def add_wire_decimal(df: DataFrame, unscaled_col: str, scale_col: str | None, out_col: str,
                      precision: int, target_scale: int) -> DataFrame:
     """Add ``out_col`` = ``unscaled x 10^-scale`` as ``decimal(precision, target_scale)``.
@@ -82,15 +78,14 @@ def add_wire_decimal(df: DataFrame, unscaled_col: str, scale_col: str | None, ou
     is the legacy convention.
     """
     unscaled = F.col(unscaled_col)
-    scale = F.col(scale_col) if scale_col else F.lit(0)
-    t = f"_{out_col}"
-    df = df.withColumn(f"{t}_l", F.regexp_replace(_abs_digits(unscaled), r"^0+", ""))
-    df = df.withColumn(f"{t}_c", F.regexp_replace(F.col(f"{t}_l"), r"0+$", ""))
-    df = df.withColumn(f"{t}_e", (F.length(F.col(f"{t}_l")) - F.length(F.col(f"{t}_c"))).cast("bigint")
-                       - scale.cast("bigint"))
-    value = _from_normal_form(unscaled < 0, F.col(f"{t}_c"), F.col(f"{t}_e"), precision, target_scale)
-    df = df.withColumn(out_col, F.when(unscaled.isNotNull() & scale.isNotNull(), value))
-    return df.drop(f"{t}_l", f"{t}_c", f"{t}_e")
+    scale = F.col(scale_col).cast("bigint") if scale_col else F.lit(0)
+    # The power of ten that must divide the member; no member but 0 is a multiple of 10^19.
+    surplus = F.pow(F.lit(10), F.greatest(F.least(scale - target_scale, F.lit(19)), F.lit(0))).cast("decimal(20,0)")
+    exact = scale.isNotNull() & (unscaled.cast("decimal(20,0)") % surplus == 0)
+    # Exponents are kept in reach of the cast; ten to the precision is too large for any member but 0.
+    exponent = F.greatest(F.least(-scale, F.lit(precision)), F.lit(-40))
+    text = F.concat(unscaled.cast("string"), F.lit("E"), exponent.cast("string"))
+    return df.withColumn(out_col, F.when(exact, text.try_cast(f"decimal({precision},{target_scale})")))
 
 
 def wire_decimal_text(unscaled: Column, scale: Column) -> Column:

@@ -9,9 +9,11 @@ present, negative integers take ten bytes.
 
 Decoding needs a loop over bytes, which built-in expressions cannot express,
 so it runs in ``mapInArrow``: Spark partitions the records, and each task
-decodes its Arrow batches with the small reader below.  The reader only
-splits messages into integers; turning decimal members into exact decimals
-happens afterwards in Spark SQL (``decimals.wire_to_decimal``).
+decodes its Arrow batches.  A log message is nothing but varints, so a batch is
+decoded side by side in numpy, one field of all its messages per step; whatever
+is unusual, such as unknown fields or cut bytes, goes to a strict reader of
+single messages.  Turning decimal members into exact decimals happens
+afterwards in Spark SQL (``decimals.add_wire_decimal``).
 
 Messages (field number: name):
   Trade:     1 timestamp, 2 order_id, 4 instrument_id, 5 quantity, 6 side, 7 price
@@ -24,9 +26,12 @@ Messages (field number: name):
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickframe._workers import ship_by_value
 
@@ -142,7 +147,7 @@ def rolling_value(trade_list: str = "''") -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Decoding (a small reader run per Arrow batch)
+# Decoding (per Arrow batch)
 # ---------------------------------------------------------------------------
 
 class WireError(ValueError):
@@ -264,9 +269,6 @@ def decode_message(buf: bytes, fields: dict) -> dict:
     return out
 
 
-_DEC_MEMBERS = [("unscaled", T.LongType()), ("scale", T.IntegerType())]
-
-
 def _raw_trade_struct() -> T.StructType:
     return T.StructType([
         T.StructField("ts_ms", T.LongType()), T.StructField("order_id", T.LongType()),
@@ -276,10 +278,10 @@ def _raw_trade_struct() -> T.StructType:
     ])
 
 
-def raw_fields(kind: str) -> list[T.StructField]:
-    """Output columns of the decoder for one message kind (decimals as two members)."""
+def _raw_columns(fields: dict) -> list[T.StructField]:
+    """A column for each member of a message, in field order (decimals as two)."""
     out = []
-    for name, ftype in MESSAGE_FIELDS[kind].values():
+    for name, ftype in fields.values():
         if ftype == "dec":
             out += [T.StructField(f"{name}_unscaled", T.LongType()), T.StructField(f"{name}_scale", T.IntegerType())]
         elif ftype == "i64":
@@ -290,7 +292,12 @@ def raw_fields(kind: str) -> list[T.StructField]:
             out.append(T.StructField(name, T.IntegerType()))
         else:
             out.append(T.StructField(name, T.ArrayType(_raw_trade_struct())))
-    return out + [T.StructField("wire_error", T.StringType())]
+    return out
+
+
+def raw_fields(kind: str) -> list[T.StructField]:
+    """Output columns of the decoder for one message kind."""
+    return _raw_columns(MESSAGE_FIELDS[kind]) + [T.StructField("wire_error", T.StringType())]
 
 
 def _flatten(decoded: dict, fields: dict) -> dict:
@@ -307,74 +314,151 @@ def _flatten(decoded: dict, fields: dict) -> dict:
     return row
 
 
-def _decoder(kind: str, value_col: str, out_schema: T.StructType):
-    import pyarrow as pa
+class _Numbers:
+    """All varints in a buffer, found at once: where each begins, and its value."""
 
-    fields = MESSAGE_FIELDS[kind]
-    raw_names = [f.name for f in raw_fields(kind)]
+    def __init__(self, data: np.ndarray):
+        self.begins = np.append(0, np.flatnonzero(data < 0x80) + 1)
+        sizes = np.diff(self.begins)
+        self.values = np.zeros(len(sizes), np.uint64)
+        for k in range(10):
+            more = np.flatnonzero(sizes > k)
+            self.values[more] |= (data[self.begins[more] + k] & np.uint8(0x7F)).astype(np.uint64) << np.uint64(7 * k)
+        self.overlong = np.append(0, np.cumsum(sizes > 10))
 
-    def decode_batches(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow_schema = to_arrow_schema(out_schema)
-        for batch in batches:
-            values = batch.column(value_col).to_pylist()
-            columns = {name: [] for name in raw_names}
-            for value in values:
-                if value is None:
-                    row, error = None, "null_value"
-                else:
-                    try:
-                        row, error = _flatten(decode_message(value, fields), fields), None
-                    except WireError:
-                        row, error = None, "undecodable"
-                for name in raw_names[:-1]:
-                    columns[name].append(None if row is None else row[name])
-                columns["wire_error"].append(error)
-            arrays = []
-            for field in arrow_schema:
-                if field.name in columns:
-                    arrays.append(pa.array(columns[field.name], type=field.type))
-                else:
-                    arrays.append(batch.column(field.name))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+def _plain_messages(numbers: _Numbers, first: np.ndarray, last: np.ndarray, fields: dict):
+    """Decode many messages side by side, one field of each per step.
 
-    return decode_batches
-
-
-MARKET_KINDS = {"candle": CANDLE_FIELDS, "rolling": ROLLING_FIELDS}
-
-
-def _market_decoder(kind_col: str, value_col: str, out_schema: T.StructType):
-    import pyarrow as pa
-
-    raw_names = [f.name for f in raw_fields("rolling")]
+    Message k is the varints ``first[k]`` to ``last[k]`` (exclusive).  Returns the
+    members as rows of a matrix in field order (a decimal has two), the nested
+    trades as arrays ``(message, first, last)``, and which messages were understood: those of
+    known fields only, each well-formed.  The others are left to ``decode_message``.
+    """
+    scalar, decimal, listed, sides, width = np.full(128, -1), np.full(128, -1), -1, [], 0
+    for number, (_, kind) in fields.items():
+        if kind == "trades":
+            listed = number << 3 | 2
+            continue
+        (decimal if kind == "dec" else scalar)[number << 3 | (2 if kind == "dec" else 0)] = width
+        sides += [width] if kind == "side" else []
+        width += 2 if kind == "dec" else 1
+    begins, values = numbers.begins, numbers.values
+    members, plain = np.zeros((width, len(first)), np.int64), numbers.overlong[last] == numbers.overlong[first]
+    nested, at = [], first.copy()
+    ends, base = np.zeros(len(first), np.int64), np.full(len(first), -1)  # the decimal that a message is in
+    rows = np.flatnonzero(plain & (at < last))
+    while len(rows):
+        t, inside = at[rows], base[rows]
+        ok = t + 1 < last[rows]
+        t = np.where(ok, t, 0)
+        tag, value = np.minimum(values[t], 127).astype(np.int64), values[np.minimum(t + 1, len(values) - 1)]
+        member = np.where(inside < 0, scalar[tag], np.where((tag == 8) | (tag == 16), inside + (tag == 16), -1))
+        has = ok & (member >= 0)
+        members[member[has], rows[has]] = value[has].view(np.int64)
+        after, stop = t + 2, begins[np.minimum(t + 2, len(begins) - 1)]
+        limit = begins[last[rows]]
+        opens = ok & (inside < 0) & ((decimal[tag] >= 0) | (tag == listed)) & (value <= (limit - stop).clip(0).astype(np.uint64))
+        ending = stop + np.where(opens, value, 0).astype(np.int64)
+        whole = opens & (tag == listed)
+        if whole.any():
+            beyond = np.searchsorted(begins, ending[whole])
+            nested.append((rows[whole], after[whole], beyond))
+            ok[np.flatnonzero(whole)[begins[beyond] != ending[whole]]] = False
+            after[whole] = beyond
+        starts = opens & (tag != listed)
+        base[rows[starts]], ends[rows[starts]] = decimal[tag[starts]], ending[starts]
+        within = base[rows] >= 0
+        position = begins[np.minimum(after, len(begins) - 1)]
+        ok &= (has | opens) & ~(within & (position > ends[rows]))
+        base[rows[within & (position >= ends[rows])]] = -1
+        at[rows] = after
+        plain[rows[~ok]] = False
+        rows = rows[ok & (after < last[rows])]
+    for side in sides:
+        plain &= (members[side].astype(np.int32) >> 1) == 0
+    return members, [np.concatenate(x) for x in zip(*nested)] if nested else [np.zeros(0, np.int64)] * 3, plain
+
+
+def _member_arrays(members: np.ndarray, names: list[str], types: dict[str, pa.DataType]) -> list[pa.Array]:
+    return [pa.array(row.astype(np.int32) if types[name] == pa.int32() else row) for name, row in zip(names, members)]
+
+
+def _decode_plain(values: pa.Array, fields: dict, types: dict[str, pa.DataType]) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """Columns of the messages in ``values`` (no NULLs) that need no closer look, and their positions."""
+    if not len(values):
+        return {}, np.zeros(0, np.int64)
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    # A message that ends within a varint would run into the next one.
+    cut = np.flatnonzero(np.diff(offsets) > 0)
+    cut = cut[data[offsets[cut + 1] - 1] >= 0x80]
+    if len(cut):
+        rest = np.delete(np.arange(len(values)), cut)
+        columns, kept = _decode_plain(values.take(pa.array(rest)), fields, types)
+        return columns, rest[kept]
+    numbers = _Numbers(data)
+    edges = np.searchsorted(numbers.begins, offsets)
+    members, (owner, first, last), plain = _plain_messages(numbers, edges[:-1], edges[1:], fields)
+    scalars = [f.name for f in _raw_columns(fields) if f.name != "trades"]
+    columns = {}
+    if any(kind == "trades" for _, kind in fields.values()):
+        listed, deeper, fine = _plain_messages(numbers, first, last, TRADE_FIELDS)
+        plain[owner[~fine]] = False
+        order = np.flatnonzero(plain[owner])
+        order = order[np.argsort(owner[order], kind="stable")]
+        members_of = {f.name: f.type for f in types["trades"].value_type}
+        inner = dict(zip(names := [f.name for f in _raw_columns(TRADE_FIELDS)], _member_arrays(listed[:, order], names, members_of)))
+        sizes = np.bincount(owner[order], minlength=len(plain))[plain]
+        entries = pa.StructArray.from_arrays([inner[n] for n in members_of], fields=list(types["trades"].value_type))
+        columns["trades"] = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), entries, type=types["trades"])
+    kept = np.flatnonzero(plain)
+    return columns | dict(zip(scalars, _member_arrays(members[:, kept], scalars, types))), kept
+
+
+def _decode_closely(values: list[bytes | None], fields: dict | None) -> tuple[list[dict], list[str | None]]:
+    rows, errors = [], []
+    for value in values:
+        row, error = {}, "null_value" if value is None else "undecodable"
+        if value is not None and fields is not None:
+            try:
+                row, error = _flatten(decode_message(value, fields), fields), None
+            except WireError:
+                pass
+        rows.append(row)
+        errors.append(error)
+    return rows, errors
+
+
+def _decoder(kind_of, value_col: str, out_schema: T.StructType, added: list[str]):
+    """A function over Arrow batches that appends the columns ``added``; ``kind_of(batch)`` gives each row's message kind."""
 
     def decode_batches(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow_schema = to_arrow_schema(out_schema)
+        schema = to_arrow_schema(out_schema)
+        types = {name: schema.field(name).type for name in added}
         for batch in batches:
-            values = batch.column(value_col).to_pylist()
-            kinds = batch.column(kind_col).to_pylist()
-            columns = {name: [] for name in raw_names}
-            for kind, value in zip(kinds, values):
-                fields = MARKET_KINDS.get(kind)
-                if value is None:
-                    row, error = None, "null_value"
-                elif fields is None:
-                    row, error = None, "undecodable"
-                else:
-                    try:
-                        row, error = _flatten(decode_message(value, fields), fields), None
-                    except WireError:
-                        row, error = None, "undecodable"
-                for name in raw_names[:-1]:
-                    columns[name].append(None if row is None else row.get(name))
-                columns["wire_error"].append(error)
-            arrays = [pa.array(columns[f.name], type=f.type) if f.name in columns else batch.column(f.name)
-                      for f in arrow_schema]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            values, kinds = batch.column(value_col), kind_of(batch)
+            parts, places = [], []
+
+            def add(columns: dict[str, pa.Array], at: np.ndarray) -> None:
+                parts.append(pa.table({n: columns.get(n, pa.nulls(len(at), t)) for n, t in types.items()}))
+                places.append(at)
+
+            for kind in set(kinds.tolist()):
+                at, fields = np.flatnonzero(kinds == kind), MESSAGE_FIELDS.get(kind)
+                if fields is not None:
+                    there = at[values.take(pa.array(at)).is_valid().to_numpy(zero_copy_only=False)]
+                    columns, kept = _decode_plain(values.take(pa.array(there)), fields, types)
+                    add(columns, there[kept])
+                    at = np.setdiff1d(at, there[kept])
+                rows, errors = _decode_closely(values.take(pa.array(at)).to_pylist(), fields)
+                add({n: pa.array([r.get(n) for r in rows], t) for n, t in types.items() if n != "wire_error"} | {"wire_error": pa.array(errors, pa.string())}, at)
+            if parts:
+                decoded = pa.concat_tables(parts).take(pa.array(np.argsort(np.concatenate(places)))).combine_chunks()
+                columns = [decoded[f.name].combine_chunks() if f.name in types else batch.column(f.name) for f in schema]
+                yield from pa.Table.from_arrays(columns, schema=schema).to_batches()
 
     return decode_batches
 
@@ -385,8 +469,10 @@ def decode_market_records(df: DataFrame, kind_col: str = "kind", value_col: str
     Adds the raw fields of the 24-hour statistics message (a superset of the
     candle's); fields a candle lacks are NULL.
     """
-    out_schema = T.StructType(list(df.schema.fields) + raw_fields("rolling"))
-    return df.mapInArrow(_market_decoder(kind_col, value_col, out_schema), out_schema)
+    added = raw_fields("rolling")
+    out_schema = T.StructType(list(df.schema.fields) + added)
+    kind_of = lambda batch: np.array([k if k in ("candle", "rolling") else "" for k in batch.column(kind_col).to_pylist()], object)
+    return df.mapInArrow(_decoder(kind_of, value_col, out_schema, [f.name for f in added]), out_schema)
 
 
 def decode_records(df: DataFrame, kind: str, value_col: str = "value") -> DataFrame:
@@ -396,5 +482,7 @@ def decode_records(df: DataFrame, kind: str, value_col: str = "value") -> DataFr
     decimal, and ``wire_error``: 'null_value', 'undecodable' or NULL.  Select
     the columns you need before calling; every column is passed through.
     """
-    out_schema = T.StructType(list(df.schema.fields) + raw_fields(kind))
-    return df.mapInArrow(_decoder(kind, value_col, out_schema), out_schema)
+    added = raw_fields(kind)
+    out_schema = T.StructType(list(df.schema.fields) + added)
+    kind_of = lambda batch: np.full(batch.num_rows, kind, object)
+    return df.mapInArrow(_decoder(kind_of, value_col, out_schema, [f.name for f in added]), out_schema)
