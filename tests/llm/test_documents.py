@@ -7,9 +7,10 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 
-from tickframe.llm import decontamination, line_dedup, near_dedup
+from tickframe.llm import decontamination, line_dedup, lm_scoring, near_dedup
 from tickframe.llm.components import connected_components
 from tickframe.llm.lm_scoring import language_scores
 from tickframe.llm.mixing import mixing_rates
@@ -67,8 +68,6 @@ def test_near_duplicates_of_one_large_family_in_pieces(spark, prose, monkeypatch
 
 
 def test_perfect_hash_gives_each_key_its_own_place():
-    import numpy as np
-
     keys = np.random.default_rng(1).integers(0, 2**63, (5000, 2)).astype(np.uint64)
     levels, place = line_dedup.build_hash(keys)
     assert sorted(place) == list(range(5000))
@@ -137,6 +136,34 @@ def test_language_scores_have_exact_counts(spark, prose):
         assert r.score < 0
 
 
+def test_every_repeated_word_is_learned(spark):
+    """Texts that keep to one of 40 subjects, each with 50 words of its own; all 2,000 words are equally frequent."""
+    rng = random.Random(8)
+    rows = []
+    for subject in range(40):
+        for _ in range(20):
+            own = [f"s{subject:02}w{k:02}" for k in range(50)]
+            rng.shuffle(own)
+            rows.append(" ".join(own))
+    rng.shuffle(rows)
+    pure = [" ".join(f"s{s}w{rng.randrange(50):02}" for _ in range(20)) for s in range(20, 40)]
+    mixed = [" ".join(f"s{rng.randrange(20, 40)}{w[3:]}" for w in text.split()) for text in pure]
+    docs = spark.createDataFrame(list(enumerate(pure + mixed)), DOCS)
+    found = {r.doc_id: r.score for r in language_scores(docs, spark.createDataFrame(list(enumerate(rows)), DOCS).coalesce(1)).collect()}
+    assert all(found[k] > found[k + 20] + 1 for k in range(20))
+
+
+def test_language_model_chances_sum_to_one(spark):
+    counts = spark.createDataFrame([(f"w{k}".encode(), 1 + k % 40) for k in range(900)] + [(b"", 30)], "token binary, n long")
+    vocab = lm_scoring.vocabulary(counts)
+    trainer = lm_scoring.Trainer(vocab)
+    leaves = np.random.default_rng(4).integers(0, len(vocab.odds), 20_000)
+    trainer.learn(leaves, *lm_scoring.contexts(leaves))
+    every = np.arange(len(vocab.odds))
+    texts = np.stack([np.full_like(every, 7), np.full_like(every, 300), every], axis=1).ravel()
+    assert np.exp(lm_scoring.log_chances(trainer.model, vocab, texts)[2::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_mixing_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(rng.choices(["red", "green", "blue"] if k % 5 else ["one", "two", "six"], k=20 + k % 7))) for k in range(300)]

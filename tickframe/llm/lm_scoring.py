@@ -1,17 +1,20 @@
 """Log probabilities of texts under a log-bilinear language model.
 
-The model predicts a word from the two before it: their vectors are mapped
-and added, and the sum is compared with the vector of each word.  It is
-trained by noise-contrastive estimation, that is, by telling the words of the
-corpus from words drawn by frequency.  Its classes are the most frequent words,
-and groups of rarer words with the same last two bytes, within which a word's
-share follows from its count.
+The model predicts a word from the two before it: their vectors are mapped and
+added.  Every word that the corpus has often enough has a vector of its own and
+a leaf of its own in a binary tree, so the vocabulary grows with the corpus.
+At each node of the tree the context decides between left and right, so a word costs
+as many decisions as its leaf is deep, and the probabilities of all words sum to one.
+Words with the same ending are neighbours in the tree, and frequent ones are near
+its root.  Rarer words share a leaf by their last two bytes, within which a
+word's share follows from its count.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from zlib import crc32
@@ -26,11 +29,11 @@ from tickframe._workers import ship_by_value
 from tickframe.llm.shared import saved, texts, words
 
 END = b""  # a token of its own after the last word
-WORDS, GROUPS, SIZE = 960, 64, 16  # frequent words, groups of rarer ones, length of a vector
-CLASSES = WORDS + GROUPS
-# Words that tasks know the counts of; the others are joined.
-KNOWN_WORDS = 1 << 17
-NOISE, BATCH, RATE = 48, 4096, 0.1
+MIN_COUNT = 5  # of a word with a vector of its own
+GROUPS, SIZE = 64, 16  # groups of rarer words, length of a vector
+BATCH, RATE = 8192, 0.1
+FEW = 100  # nodes of a level, up to which one product for each is faster
+BLOCK = 512  # rows of a table that are averaged together
 
 
 def token_counts(documents: DataFrame) -> DataFrame:
@@ -48,164 +51,212 @@ def token_counts(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their places, counts and classes, and the totals of the corpus."""
+    """Words with their places and counts, the tree over them and the groups of rarer words, and the totals of the corpus.
+
+    Leaves are numbered from left to right, words first.  Node ``m`` parts the leaves below ``m`` from the others;
+    ``children`` has the next node on either side, or 0 for a leaf, and ``odds`` the log odds of the right side by counts.
+    """
 
     places: dict[bytes, int]
     counts: np.ndarray
-    classes: np.ndarray
-    shares: np.ndarray
     group_sizes: np.ndarray
+    root: int
+    children: np.ndarray
+    odds: np.ndarray
     tokens: int
     distinct: int
 
-    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Places (-1: not among the frequent words) and classes of all tokens, the token count of each text, and its other words."""
-        places, lengths, others = [], [], []
+    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
+        """Leaves of all tokens, the token count of each text, and its rarer words."""
+        leaves, lengths, others = [np.zeros(0, np.int32)], [], []
         for text in texts(batch):
             found = words(text)
             own = np.fromiter(map(self.places.get, found, repeat(-1)), np.int32, len(found))
-            others.append([found[k] for k in np.flatnonzero(own < 0)])
-            places += [own, self._end]
+            rare = np.flatnonzero(own < 0)
+            others.append([found[k] for k in rare])
+            own[rare] = [len(self.places) + group(w) for w in others[-1]]
+            leaves += [own, np.zeros(1, np.int32)]
             lengths.append(len(found) + 1)
-        places = np.concatenate(places) if places else np.zeros(0, np.int32)
-        classes = self.classes[places]
-        rest = [w for own in others for w in own]
-        classes[places < 0] = np.fromiter((WORDS + group(w) for w in rest), np.int32, len(rest))
-        return places, classes, np.array(lengths, np.int64), others
-
-    @property
-    def _end(self) -> np.ndarray:
-        return np.array([self.places.get(END, -1)], np.int32)
+        return np.concatenate(leaves), np.array(lengths, np.int64), others
 
 
 def group(word: bytes) -> int:
     return crc32(word[-2:]) % GROUPS
 
 
+def tree(weights: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Root, children and log odds of a binary tree over leaves in this order, each node parting their weight about evenly."""
+    sums = np.concatenate([[0.0], np.cumsum(weights)])
+    children, odds = np.zeros((2, len(weights)), np.int32), np.zeros(len(weights), np.float32)
+    low, high, parent, side = np.array([0]), np.array([len(weights)]), np.array([0]), np.array([0])
+    while len(low):
+        node = np.clip(np.searchsorted(sums, (sums[low] + sums[high]) / 2), low + 1, high - 1)
+        children[side, parent] = node
+        odds[node] = np.log((sums[high] - sums[node]) / (sums[node] - sums[low]))
+        low, high = np.concatenate([low, node]), np.concatenate([node, high])
+        parent, side = np.concatenate([node, node]), np.repeat([0, 1], len(node))
+        inner = high - low > 1
+        low, high, parent, side = low[inner], high[inner], parent[inner], side[inner]
+    root = int(children[0, 0])
+    children[:, 0] = 0
+    return root, children, odds
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The most frequent words of ``counts(token, n)``, and totals over all of them."""
-    known = counts.orderBy(F.desc("n"), "token").limit(KNOWN_WORDS).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    found = [bytes(x) for x in known["token"].to_pylist() if x != END]
-    numbers = dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
-    found.insert(0, END)
-    n = np.array([numbers.get(x, 0) for x in found], np.int64)
-    classes = np.array([k if k < WORDS else WORDS + group(x) for k, x in enumerate(found)], np.int32)
-    sums = counts.groupBy(F.expr(f"pmod(crc32(substring(token, -2, 2)), {GROUPS})").cast("int").alias("g")).agg(
-        F.sum("n"), F.count("*")).collect()
-    totals, kinds = np.zeros(GROUPS, np.int64), np.zeros(GROUPS, np.int64)
-    for g, total, distinct in sums:
-        totals[g], kinds[g] = total, distinct
-    own = [group(x) for x in found[:WORDS]]
-    shares = np.bincount(np.arange(min(len(found), WORDS)), n[:WORDS], CLASSES)
-    np.subtract.at(rest := totals.copy(), own, n[:WORDS])
-    np.subtract.at(left := kinds.copy(), own, (n[:WORDS] > 0).astype(np.int64))
-    shares[WORDS:] = rest
-    return Vocabulary({x: k for k, x in enumerate(found)}, n, classes, (shares + 1) / (shares + 1).sum(), rest + left + 1,
-                      int(totals.sum()), int(kinds.sum()))
-
-
-def contexts(classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of the token before each token and of the one before that; before a text, all are its end."""
-    before = np.concatenate([[end], classes[:-1]])
-    further = np.concatenate([[end], before[:-1]])
-    return before, np.where(before == end, end, further)
-
-
-def start(shares: np.ndarray) -> dict[str, np.ndarray]:
-    """Small random vectors, and biases by frequency."""
-    rng = np.random.default_rng(11)
-    small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    return {"context": small(CLASSES, SIZE), "near": np.eye(SIZE, dtype=np.float32), "far": np.eye(SIZE, dtype=np.float32) / 2,
-            "word": small(CLASSES, SIZE), "bias": np.log(shares).astype(np.float32)[:, None]}
+    """The words that ``counts(token, n)`` has at least ``MIN_COUNT`` times, in the order of their endings, and totals over all."""
+    own = (F.col("n") >= MIN_COUNT) | (F.octet_length("token") == 0)
+    known = counts.where(own).toArrow()
+    numbers = {END: 0} | dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
+    found = sorted(numbers, key=lambda x: x[::-1])  # the end comes first
+    n = np.array([numbers[x] for x in found], np.int64)
+    rest, kinds = np.zeros(GROUPS, np.int64), np.zeros(GROUPS, np.int64)
+    for g, total, distinct in counts.where(~own).groupBy(F.expr(f"pmod(crc32(substring(token, -2, 2)), {GROUPS})").cast("int")).agg(
+            F.sum("n"), F.count("*")).collect():
+        rest[g], kinds[g] = total, distinct
+    return Vocabulary({x: k for k, x in enumerate(found)}, n, rest + kinds + 1, *tree(np.concatenate([n, rest]) + 1.0),
+                      int(n.sum() + rest.sum()), int((n > 0).sum() + kinds.sum()))
 
 
-class Trainer:
-    """Noise-contrastive steps with a learning rate for each weight."""
-
-    def __init__(self, model: dict[str, np.ndarray], shares: np.ndarray, seed: int):
-        self.model = {k: v.copy() for k, v in model.items()}
-        self.past = {k: np.full(v.shape, 1e-2, np.float32) for k, v in model.items()}
-        self.noise = (np.log(shares) + np.log(NOISE)).astype(np.float32)
-        self.sums, self.rng, self.tokens = np.cumsum(shares), np.random.default_rng(seed), 0
-
-    def _move(self, name: str, rows, slope: np.ndarray) -> None:
-        self.past[name][rows] += slope * slope
-        self.model[name][rows] += RATE * slope / np.sqrt(self.past[name][rows])
-
-    def _move_rows(self, name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        self._move(name, rows[order][first], np.add.reduceat(slopes[order], first, axis=0))
-
-    def learn(self, classes: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
-        self.tokens += len(classes)
-        m, steps = self.model, -(-len(classes) // BATCH)
-        for k in range(steps):
-            word, a, b = classes[k::steps], near[k::steps], far[k::steps]
-            drawn = np.minimum(np.searchsorted(self.sums, self.rng.random(NOISE)), CLASSES - 1)
-            va, vb, true, false = m["context"][a], m["context"][b], m["word"][word], m["word"][drawn]
-            guess = va @ m["near"] + vb @ m["far"]
-            up = 1 / (1 + np.exp(np.clip((guess * true).sum(axis=1) + m["bias"][word, 0] - self.noise[word], -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(guess @ false.T + m["bias"][drawn, 0] - self.noise[drawn], -30, 30)))
-            slope = up[:, None] * true + down @ false
-            self._move_rows("word", np.concatenate([word, drawn]), np.concatenate([up[:, None] * guess, down.T @ guess]))
-            self._move_rows("bias", np.concatenate([word, drawn]), np.concatenate([up, down.sum(axis=0)])[:, None])
-            to_a, to_b = slope @ m["near"].T, slope @ m["far"].T
-            self._move("near", slice(None), va.T @ slope)
-            self._move("far", slice(None), vb.T @ slope)
-            self._move_rows("context", np.concatenate([a, b]), np.concatenate([to_a, to_b]))
+def contexts(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each token and the one before that; before a text, all are its end."""
+    before = np.concatenate([[0], leaves[:-1]])
+    further = np.concatenate([[0], before[:-1]])
+    return before, np.where(before == 0, 0, further)
 
 
-def _flat(model: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([v.ravel() for v in model.values()])
+def start(vocab: Vocabulary) -> dict[str, np.ndarray]:
+    """Small random vectors, and nodes that decide by counts alone; their last column is the bias."""
+    context = np.random.default_rng(11).standard_normal((len(vocab.odds), SIZE), np.float32) * np.float32(0.1)
+    node = np.zeros((len(vocab.odds), SIZE + 1), np.float32)
+    node[:, SIZE] = vocab.odds
+    return {"context": context, "near": np.eye(SIZE, dtype=np.float32), "far": np.eye(SIZE, dtype=np.float32) / 2, "node": node}
 
 
-def _shaped(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    ends = np.cumsum([v.size for v in like.values()])[:-1]
-    return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), np.split(flat, ends))}
+def guesses(model: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """What each context tells of the next word, with a 1 for the bias."""
+    guess = model["context"].take(near, axis=0) @ model["near"] + model["context"].take(far, axis=0) @ model["far"]
+    return np.concatenate([guess, np.ones((len(guess), 1), np.float32)], axis=1)
 
 
-def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
-    """Train on all ``documents(text)``: each task learns from its own part, and the models are averaged by their tokens.
+def descend(vocab: Vocabulary, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level of the tree, the sorted ``leaves`` below its nodes (by position), their nodes and whether they are to the right."""
+    live, node = np.arange(len(leaves)), np.full(len(leaves), vocab.root)
+    while len(live):
+        right = leaves[live] >= node
+        yield live, node, right
+        node = vocab.children[right.astype(np.int8), node]
+        live, node = live[node > 0], node[node > 0]
 
-    Models are averaged 32 at a time, so neither a task nor the driver holds more.
-    """
-    first = start(vocab.shares)
-    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, first)))
-    schema = "part long, tokens double, weights binary"
 
-    def learn(batches):
-        vocab, first = pickle.loads(shared.value)
-        trainer = Trainer(first, vocab.shares, 5)
-        for batch in batches:
-            _, classes, _, _ = vocab.encode(batch["text"])
-            trainer.learn(classes, *contexts(classes, int(vocab.classes[vocab.places[END]])))
-        if trainer.tokens:
-            yield pa.record_batch([[0], [float(trainer.tokens)], [_flat(trainer.model).tobytes()]], names=["part", "tokens", "weights"])
+def chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
-    def average(table: pa.Table) -> pa.Table:
-        tokens = table["tokens"].to_numpy()
-        total = sum(n * np.frombuffer(w.as_py(), np.float32).astype(np.float64) for n, w in zip(tokens, table["weights"]))
-        return pa.table({"part": [0], "tokens": [tokens.sum()], "weights": [(total / tokens.sum()).astype(np.float32).tobytes()]})
 
-    models = saved(documents.select("text").mapInArrow(learn, schema).withColumn("part", F.monotonically_increasing_id()), "models")
-    while (n := models.count()) > 1:
-        dealt = models.withColumn("part", F.pmod(F.xxhash64("part", "tokens"), F.lit(-(-n // 32))))
-        models = saved(dealt.groupBy("part").applyInArrow(average, schema).withColumn("part", F.monotonically_increasing_id()), "models")
-    row = models.first()
-    return _shaped(np.frombuffer(row["weights"], np.float32), first) if row else first
+class Trainer:
+    """Steps up the likelihood with a learning rate for each weight."""
 
+    def __init__(self, vocab: Vocabulary):
+        self.vocab, self.model = vocab, start(vocab)
+        self.past = {k: np.full(v.shape, 1e-2, np.float32) for k, v in self.model.items()}
+        self.times = {k: np.zeros(len(v), np.float32) for k, v in self.model.items()}  # tokens that each row learned from
 
-def log_tables(model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables ``near, far, norm``: ln P(w | a, b) = near[a, w] + far[b, w] - norm[a, b].
+    def _move(self, name: str, rows, slope: np.ndarray, times) -> None:
+        past = self.past[name][rows] + slope * slope
+        self.past[name][rows] = past
+        self.model[name][rows] += RATE * slope / np.sqrt(past)
+        self.times[name][rows] += times
 
-    The sum over all words of exp(near[a, w]) * exp(far[b, w]) is one matrix product for all pairs of words at once.
-    """
-    near = (model["context"] @ model["near"]) @ model["word"].T
-    far = (model["context"] @ model["far"]) @ model["word"].T + model["bias"].T
-    tops = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
-    norm = np.log(np.exp(near - tops[0]) @ np.exp(far - tops[1]).T + 1e-30) + tops[0] + tops[1].T
-    return near, far, norm
+    def learn(self, leaves: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
+        m, steps = self.model, -(-len(leaves) // BATCH)
+        for k in range(steps):
+            order = np.argsort(leaves[k::steps], kind="stable")
+            word, a, b = leaves[k::steps][order], near[k::steps][order], far[k::steps][order]
+            guess = guesses(m, a, b)
+            slope = np.zeros_like(guess)
+            for live, node, right in descend(self.vocab, word):
+                first = np.flatnonzero(np.diff(node, prepend=-1))
+                times = np.diff(first, append=len(node))
+                own = guess if len(live) == len(guess) else guess.take(live, axis=0)
+                weights = np.repeat(m["node"].take(node[first], axis=0), times, axis=0)
+                miss = (right - chance(np.einsum("ij,ij->i", own, weights)))[:, None]
+                weights *= miss
+                if len(live) == len(guess):
+                    slope += weights
+                else:
+                    slope[live] += weights
+                if len(first) < FEW:
+                    sums = np.stack([miss[i:i + n, 0] @ own[i:i + n] for i, n in zip(first.tolist(), times.tolist())])
+                else:
+                    sums = np.add.reduceat(miss * own, first, axis=0)
+                self._move("node", node[first], sums, times)
+            slope = np.ascontiguousarray(slope[:, :SIZE])
+            va, vb, both = m["context"].take(a, axis=0), m["context"].take(b, axis=0), np.concatenate([a, b])
+            slopes = np.concatenate([slope @ m["near"].T, slope @ m["far"].T])
+            self._move("near", slice(None), va.T @ slope, len(word))
+            self._move("far", slice(None), vb.T @ slope, len(word))
+            order = np.argsort(both, kind="stable")
+            first = np.flatnonzero(np.diff(both[order], prepend=-1))
+            self._move("context", both[order[first]], np.add.reduceat(slopes.take(order, axis=0), first, axis=0), np.diff(first, append=len(both)))
+
+    def learned(self) -> Iterator[tuple[str, int, bytes, bytes, bytes]]:
+        """``(name, block, rows, times, weights)`` for the rows that learned something, with weights at half precision to shuffle less."""
+        for name, times in self.times.items():
+            rows = np.flatnonzero(times)
+            for part in np.split(rows, np.flatnonzero(np.diff(rows // BLOCK)) + 1) if len(rows) else []:
+                yield name, int(part[0]) // BLOCK, (part % BLOCK).astype(np.int16).tobytes(), times[part].tobytes(), self.model[name][part].astype(np.float16).tobytes()
+
+
+LEARNED = pa.schema([("name", pa.string()), ("block", pa.int64()), ("rows", pa.binary()), ("times", pa.binary()), ("weights", pa.binary())])
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """One row for all of a block: the mean of each row's weights by the tokens it learned from."""
+    times, total = np.zeros(BLOCK), None
+    for rows, n, weights in zip(*(table[c].to_pylist() for c in ("rows", "times", "weights"))):
+        rows, n = np.frombuffer(rows, np.int16), np.frombuffer(n, np.float32).astype(float)
+        weights = np.frombuffer(weights, np.float16).reshape(len(rows), -1)
+        total = np.zeros((BLOCK, weights.shape[1])) if total is None else total
+        times[rows] += n
+        total[rows] += n[:, None] * weights
+    rows = np.flatnonzero(times)
+    return pa.Table.from_pylist([{"name": table["name"][0].as_py(), "block": table["block"][0].as_py(), "rows": rows.astype(np.int16).tobytes(),
+                                  "times": times[rows].astype(np.float32).tobytes(), "weights": (total[rows] / times[rows, None]).astype(np.float32).tobytes()}], LEARNED)
+
+
+def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
+    """Train on all ``documents(text)``: each task learns from its own part, and each row of the tables is averaged over the tasks that met it."""
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocab))
+
+    def learn(batches):
+        trainer = Trainer(pickle.loads(shared.value))
+        for batch in batches:
+            leaves, _, _ = trainer.vocab.encode(batch["text"])
+            trainer.learn(leaves, *contexts(leaves))
+        found = trainer.learned()
+        while part := [x for x, _ in zip(found, range(256))]:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*part), LEARNED.types)], schema=LEARNED)
+
+    schema = "name string, block long, rows binary, times binary, weights binary"
+    parts = documents.select("text").mapInArrow(learn, schema)
+    model = start(vocab)
+    for name, block, rows, _, weights in parts.groupBy("name", "block").applyInArrow(_average, schema).toLocalIterator():
+        rows = np.frombuffer(rows, np.int16).astype(np.int64) + block * BLOCK
+        model[name][rows] = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+    return model
+
+
+def log_chances(model: dict[str, np.ndarray], vocab: Vocabulary, leaves: np.ndarray) -> np.ndarray:
+    """ln P of each token's leaf after the two tokens before it."""
+    near, far = contexts(leaves)
+    out = np.zeros(len(leaves))
+    for at in range(0, len(leaves), BATCH):
+        order = at + np.argsort(leaves[at:at + BATCH], kind="stable")
+        guess = guesses(model, near[order], far[order])
+        for live, node, right in descend(vocab, leaves[order]):
+            own = guess if len(live) == len(guess) else guess.take(live, axis=0)
+            odds = np.einsum("ij,ij->i", own, model["node"].take(node, axis=0))
+            out[order[live]] -= np.log1p(np.exp(np.clip(np.where(right, -odds, odds), -80, 80)))
+    return out
 
 
 def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -218,23 +269,18 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = saved(token_counts(training), "token_counts")
     vocab = vocabulary(counts)
-    tables = log_tables(train(training, vocab))
-    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, tables)))
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, train(training, vocab))))
 
     def score(batches):
-        vocab, (near, far, norm) = pickle.loads(shared.value)
-        logs, sizes = np.log10(vocab.counts + 1.0), np.log10(vocab.group_sizes)
+        vocab, model = pickle.loads(shared.value)
+        counts = np.concatenate([vocab.counts, np.zeros(GROUPS, np.int64)])
+        logs, sizes = np.log10(counts + 1.0), np.concatenate([np.zeros(len(vocab.counts)), np.log10(vocab.group_sizes)])
         for batch in batches:
-            places, classes, lengths, others = vocab.encode(batch["text"])
-            a, b = contexts(classes, int(vocab.classes[vocab.places[END]]))
-            model = (near[a, classes] + far[b, classes] - norm[a, b]) / np.log(10)
-            seen = np.where(places >= 0, logs[places], 0.0)
-            rare = classes >= WORDS
-            model[rare] += seen[rare] - sizes[classes[rare] - WORDS]
+            leaves, lengths, others = vocab.encode(batch["text"])
+            chances = log_chances(model, vocab, leaves) / np.log(10) - sizes[leaves]
             at = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
             total = lambda x: pa.array(np.add.reduceat(x, at) if len(at) else x)
-            known = (places >= 0) & (vocab.counts[places] > 0)
-            yield pa.record_batch([batch["doc_id"], pa.array(lengths), total(known.astype(np.int64)), total(seen), total(model.astype(float)),
+            yield pa.record_batch([batch["doc_id"], pa.array(lengths), total((counts[leaves] > 0).astype(np.int64)), total(logs[leaves]), total(chances),
                                    pa.array(others, pa.list_(pa.binary()))], names=["doc_id", "n_tokens", "known", "seen", "model", "others"])
 
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
