@@ -94,7 +94,20 @@ def test_quotations_become_threads(spark):
     """A made-up exchange in which two answers quote what they reply to."""
     rows = [(1, 0, "user", "How do I sort?\nAnd where?"), (1, 1, "user", "Other question"), (1, 2, "assistant", "> how do I  sort?\nUse a list."),
             (1, 3, "user", "> > How do I sort?\n> Use a list.\nThanks!"), (1, 4, "assistant", ">other question\n\nYes."), (1, 5, None, "> never said\n"), (2, 0, "user", None)]
-    found = {(r.conv_id, r.turn): (r.thread, r.reply_to, r.quoted_lines, r.linked_lines, r.text) for r in unquoted_threads(
-        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    found = {(r.conv_id, m.turn): (r.thread, m.reply_to, m.quoted_lines, m.linked_lines, m.text) for r in unquoted_threads(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect() for m in r.messages}
     assert found == {(1, 0): (0, None, 0, 0, "How do I sort?\nAnd where?"), (1, 1): (1, None, 0, 0, "Other question"), (1, 2): (0, 0, 1, 1, "Use a list."),
-                     (1, 3): (0, 2, 2, 2, "Thanks!"), (1, 4): (1, 1, 1, 1, "Yes."), (1, 5): (5, None, 1, 0, ""), (2, 0): (0, None, 0, 0, "")}
+                     (1, 3): (0, 2, 2, 2, "Thanks!"), (1, 4): (1, 1, 1, 1, "Yes."), (1, 5): (5, None, 1, 0, "> never said"), (2, 0): (0, None, 0, 0, "")}
+
+
+def test_threads_keep_prompts_and_follow_quotations_wrapped_anew(spark):
+    """A made-up exchange with two branches, a prompt, and a quotation that a mail client wrapped anew."""
+    rows = [(1, 0, "a", "Which of these two ways is the better one?"), (1, 1, "b", "> Which of these two\n> ways is the better one?\n\nThe first:\n>>> import x"),
+            (1, 2, "c", "> which of these two ways is the better one?\nThe second."), (1, 3, "a", "> The first:\n> >>> import x\nIt works."),
+            (None, 1, "d", "x"), (None, 1, "d", "x")]
+    found = unquoted_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted([(m.turn, m.reply_to, m.text) for m in r.messages] for r in found if r.conv_id is None) == [[(1, None, "x")]] * 2
+    thread, = [r for r in found if r.conv_id == 1]
+    assert [(m.turn, m.reply_to, m.text) for m in thread.messages] == [
+        (0, None, "Which of these two ways is the better one?"), (1, 0, "The first:\n>>> import x"), (3, 1, "It works."), (2, 0, "The second.")]
+    assert thread.formatted.startswith("a\nWhich of these two ways is the better one?\n\nb\nThe first:")
