@@ -35,6 +35,19 @@ def test_block_decisions_reach_aliases(spark):
         10: ("bad.example", "", None, "allow", "default"), 11: ("far.example", "/1", None, "block", "alias"), 12: ("bad.example", "/x", "bad.example/", "block", "rule")}
 
 
+def test_block_decisions_reach_relative_links(spark):
+    rules = spark.createDataFrame([("bad.example", "/en/", "block")], "host string, path string, action string")
+    link = '<link rel="canonical" href="{}">'.format
+    targets = ["/de/1", "../de/./2?x=http://other.example/", "//copy.example/3", "4"]
+    pages = [(k, f"http://bad.example/en/{k}x?q=/a/b", link(t)) for k, t in enumerate(targets)]
+    pages += [(10, "http://bad.example/de/1", None), (11, "http://bad.example/de/2", None), (12, "https://copy.example/3", None), (13, "http://bad.example/de/4", None),
+              (14, "http://new.example/old", '<meta http-equiv="refresh" content="0; url=/new">'), (15, "http://new.example/new", link("http://bad.example/en/9")), (16, None, link("/de/1"))]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages, PAGES), rules).collect()}
+    assert found == dict.fromkeys([0, 1, 2, 3, 10, 11, 12], "block") | {13: "allow", 14: "allow", 15: "allow", 16: "allow"}
+    ruled = spark.createDataFrame([("bad.example", "/en/", "block"), ("new.example", "/new", "block")], "host string, path string, action string")
+    assert {r.page_id: r.via for r in judge_urls(spark.createDataFrame(pages, PAGES), ruled).collect()}[14] == "alias"
+
+
 def test_pages_survive_archiving(spark, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT_BYTES", 300)
     tricky = "WARC/1.1\r\n\r\n" * 60 + "é\x00"

@@ -28,6 +28,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(link: Column, base: Column) -> Column:
+    """The address that ``link`` has on the page at ``base``, without query and fragment if it is relative; NULL if ``base`` is no address."""
+    root = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    part = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_replace(url_path(base), r"(?s)^/|[^/]*$", ""))
+    path = F.when(part == "", url_path(base)).when(part.startswith("/"), part).otherwise(F.concat(folder, part))
+    steps = F.aggregate(F.split(F.regexp_replace(path, "^/", ""), "/"), F.array().cast("array<string>"), lambda done, x: F.when(
+        x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(x == ".", done).otherwise(F.concat(done, F.array(x))))
+    return F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
+        root != "", F.concat(root, F.lit("/"), F.array_join(steps, "/")))
+
+
 def _page(url: Column) -> Column:
     """One spelling for all addresses of a page; NULL for what is no address."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
@@ -60,11 +72,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     blocked if one of its aliases is blocked by a rule and none is allowed by one,
     so an explicit allow takes precedence; otherwise it is allowed.  ``via`` tells which
     held: ``rule``, ``alias`` or ``default``.  ``redirects(source, target)`` adds redirects seen
-    by a crawler to the links found in ``html``.  A NULL url, or one without
+    by a crawler to the links found in ``html``, which may be relative to the page's url.  A NULL url, or one without
     ``://``, has an empty host and path and no aliases.
     """
     html = F.coalesce("html", F.lit(""))
-    links = F.filter(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)), lambda x: x.contains("://"))
+    links = F.filter(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)), lambda x: x != "")
+    links = F.transform(links, lambda x: resolved(x, F.col("url")))
     rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                         _page(F.col("url")).alias("page"), links.alias("links"))
     rows = saved(rows, "urls")
