@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.bpe import encoded_digests
 from tickframe.llm.decontamination import benchmark_matches
+from tickframe.llm.filter_audit import audit_filters
+from tickframe.llm.lexical_search import ranked_documents
 from tickframe.llm.line_dedup import drop_frequent_lines
 from tickframe.llm.lm_scoring import language_scores
 from tickframe.llm.mixing import mixing_rates
@@ -84,3 +90,19 @@ def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that good and poor text have their target shares."""
     return mixing_rates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), quality_labels(spark, tables_dir), QUALITY_TARGETS).drop("text")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to, with the tokenizer file in ``TOKENIZER_DIR``."""
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return encoded_digests(read_table(spark, tables_dir, "documents"), definition)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item by their terms."""
+    return ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
