@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tickframe.llm import filter_audit, lexical_search
-from tickframe.llm.bpe import Codec, decode_ids, encode_texts, encoded_digests
+from tickframe.llm.bpe import Encoder, decode_ids, encode_texts, encoded_digests, token_names
 from tickframe.llm.filter_audit import audit_filters
 from tickframe.llm.lexical_search import ranked_documents
 
@@ -85,14 +85,15 @@ SCRAPS = ["a", "b", "th", "é", "ß", "'s", "'LL", " ", "  ", "\t", "<|endoftext
 
 
 def test_encoding_equals_the_tokenizer_library(definition):
-    codec, library, rng = Codec(definition), Tokenizer.from_str(definition), random.Random(7)
+    encoder, library, rng = Encoder(definition), Tokenizer.from_str(definition), random.Random(7)
     texts = ["".join(rng.choice(SCRAPS) for _ in range(rng.randrange(14))) for _ in range(5000)]
     texts += ["".join(rng.choice("aabcdeinorst ") for _ in range(rng.randrange(40))) for _ in range(5000)]
     texts += ["a" * 30_001, "ab" * 20_000, "the cat " * 5000]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text) == ids, text[:80]
-        assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert encoder.encode(text) == ids, text[:80]
+    names = token_names(definition)
+    assert names == {i: library.id_to_token(i) for i in range(library.get_vocab_size())}
 
 
 def test_encoding_keeps_rows_and_columns(spark, definition):
@@ -111,7 +112,7 @@ def test_encoding_keeps_rows_and_columns(spark, definition):
 
 def test_encoding_refuses_other_models(definition):
     with pytest.raises(ValueError, match="byte_fallback"):
-        Codec(definition.replace('"byte_fallback": false', '"byte_fallback": true').replace('"byte_fallback":false', '"byte_fallback":true'))
+        Encoder(definition.replace('"byte_fallback": false', '"byte_fallback": true').replace('"byte_fallback":false', '"byte_fallback":true'))
 
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

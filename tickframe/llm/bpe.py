@@ -13,13 +13,16 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import chain
+from string import ascii_lowercase
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickframe._workers import ship_by_value
@@ -30,8 +33,8 @@ NEVER = 1 << 60
 REMEMBERED, LONGEST = 400_000, 4_000  # number and length of chunks whose ids are remembered
 
 
-class Codec:
-    """Encoder and decoder for the text of a tokenizer file with a BPE model that marks the ends of words.
+class Encoder:
+    """Encoder for the text of a tokenizer file with a BPE model that marks the ends of words.
 
     Raises ValueError for a file with other features.
     """
@@ -46,9 +49,9 @@ class Codec:
             raise ValueError(f"not a plain BPE model with word ends: {other + flags}")
         self.special = {t["content"]: t["id"] for t in added}
         self.special_pattern = re.compile("(" + ("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)") + ")")
-        self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
         rules = Tokenizer.from_str(definition)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        self.letters_stay = [word for word, _ in self.split(ascii_lowercase)] == [ascii_lowercase]  # in one word, as they are
 
         self.merges, self.halves = defaultdict(dict), {}
         for rank, merge in enumerate(model["merges"]):
@@ -62,7 +65,7 @@ class Codec:
         for token, number in model["vocab"].items():
             letters = token[:-len(suffix)] + END if token.endswith(suffix) and token != suffix else token
             self.fitting.append({})  # tokens met before this one: whether they fit
-            self.automaton.add_word(letters, (len(letters), number, self.fitting[-1]))
+            self.automaton.add_word(letters, (len(letters) - 1, number, self.fitting[-1]))
             self.lengths[number] = len(letters)
         self.automaton.make_automaton()
         self.edges, self.words, self.known = ({}, {}), {}, {}  # of tokens; ids of words and of chunks, as far as met
@@ -93,23 +96,18 @@ class Codec:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of one word, whose letters stand for bytes."""
-        end, done = len(word), -1
-        last = [-1] + [None] * (end + 1)
-        for at, (length, token, fitting) in self.automaton.iter(word + END):
-            # The last letter and the end of the word are one symbol, so no prefix stops between them.
-            if at == done or at == end - 1:
+        last, done = [-1] + [None] * (len(word) + 1), -1  # the last token of each prefix
+        for at, (back, token, fitting) in self.automaton.iter(word + END):
+            if at == done:
                 continue
-            before = last[at + 1 - length]
-            if before is None:
-                continue
-            if before >= 0:
-                fits = fitting.get(before)
-                if fits is None:
-                    fits = fitting[before] = self.fits(before, token)
-                if not fits:
-                    continue
-            last[at + 1], done = token, at
-        found, end = [], end + 1
+            before = last[at - back]
+            try:
+                fits = fitting[before]
+            except KeyError:
+                fits = fitting[before] = before is not None and (before < 0 or self.fits(before, token))
+            if fits:
+                last[at + 1], done = token, at
+        found, end = [], len(word) + 1
         while end:
             found.append(last[end])
             end -= self.lengths[last[end]]
@@ -126,51 +124,55 @@ class Codec:
                     found += self.encode_word(word)
         return tuple(found)
 
-    def encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = self.encode_word(word)
+        return ids
+
+    def encode_chunks(self, chunks: list[bytes]) -> list[tuple[int, ...]]:
         """The ids of each chunk; the rules of the file split them all in one go if none has special tokens or white space of other kinds."""
-        joined = " ".join(chunks)
-        text = self.normalize(joined)
-        if self.special_pattern.search(joined) or text.count(" ") != len(chunks) - 1:
-            return [self.encode_chunk(chunk) for chunk in chunks]
-        found, words, own, end = [], self.words, (), text.find(" ")
-        for word, (start, _) in self.split(text):
-            while 0 <= end < start:
-                found.append(own)
-                own, end = (), text.find(" ", end + 1)
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = self.encode_word(word)
-            own += ids
-        found.append(own)
-        return found + [()] * (len(chunks) - len(found))
-
-    def encode(self, text: str) -> list[int]:
+        joined = b" ".join(chunks).decode()
+        parts = self.normalize(joined).split(" ")
+        if self.special_pattern.search(joined) or len(parts) != len(chunks):
+            return [self.encode_chunk(chunk.decode()) for chunk in chunks]
+        mixed = [part for part in parts if not (self.letters_stay and part.isascii() and part.isalpha())]
+        found, own, at, end = {}, (), 0, len(mixed[0]) if mixed else 0
+        for word, (start, _) in self.split(" ".join(mixed)):
+            while start >= end:
+                found[mixed[at]], own, at = own, (), at + 1
+                end += 1 + len(mixed[at])
+            own += self.word_ids(word)
+        found |= dict.fromkeys(mixed[at + 1:], ()) | {part: own for part in mixed[at:at + 1]}
+        return [found[part] if part in found else self.word_ids(part) for part in parts]
+
+    def encode(self, text: str | bytes) -> list[int]:
         """The ids of a text.  Its words end at white space at the latest, so chunks between it are encoded by themselves."""
-        chunks, known = text.encode().split(), self.known
+        chunks, known = (text.encode() if isinstance(text, str) else text).split(), self.known
         new = list(set(chunks).difference(known))
         if new:
-            known.update(zip(new, self.encode_chunks([chunk.decode() for chunk in new])))
+            known.update(zip(new, self.encode_chunks(new)))
         found = list(chain.from_iterable(map(known.__getitem__, chunks)))
         if len(known) > REMEMBERED or any(len(chunk) > LONGEST for chunk in new):
             for memory in (known, self.words, *self.fitting):
                 memory.clear()
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens by name with spaces between them, as a tokenizer without a decoder gives them."""
-        return " ".join(map(self.names.__getitem__, ids))
+
+def token_names(definition: str) -> dict[int, str]:
+    parts = json.loads(definition)
+    return {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind, convert: str, definition: str) -> DataFrame:
-    """``df`` with a column that a method of the codec makes from ``source``."""
+def _with_column(df: DataFrame, source: str, name: str, kind: DataType, converter: Callable, definition: str) -> DataFrame:
+    """``df`` with a column made from ``source`` by what ``converter`` returns for the definition."""
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
     def apply(batches):
-        change = getattr(Codec(shared.value), convert)
+        change = converter(shared.value)
         for batch in pieces(batches, 256):
             made = [None if x is None else change(x) for x in batch[source].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(made, pa.list_(pa.int32()) if kind != StringType() else pa.string())],
-                                  names=[*batch.schema.names, name])
+            yield pa.record_batch([*batch.columns, pa.array(made, to_arrow_type(kind))], names=[*batch.schema.names, name])
 
     return df.mapInArrow(apply, StructType([*df.schema.fields, StructField(name, kind)]))
 
@@ -182,12 +184,19 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     text no ids.  Every row and every other column stays as it is; a column called
     ``ids`` is replaced.
     """
-    return _with_column(documents.drop("ids"), "text", "ids", ArrayType(IntegerType()), "encode", definition)
+    return _with_column(documents.drop("ids"), "text", "ids", ArrayType(IntegerType()), lambda d: Encoder(d).encode, definition)
 
 
 def decode_ids(documents: DataFrame, definition: str) -> DataFrame:
-    """``documents`` with ``decoded``: the text of each row's ``ids``; NULL gives NULL.  A column called ``decoded`` is replaced."""
-    return _with_column(documents.drop("decoded"), "ids", "decoded", StringType(), "decode", definition)
+    """``documents`` with ``decoded``: the tokens of each row's ``ids`` by name with spaces between them, as a tokenizer without a decoder gives them.
+
+    NULL gives NULL.  A column called ``decoded`` is replaced.
+    """
+    def decoder(definition: str):
+        names = token_names(definition)
+        return lambda ids: " ".join(map(names.__getitem__, ids))
+
+    return _with_column(documents.drop("decoded"), "ids", "decoded", StringType(), decoder, definition)
 
 
 def encoded_digests(documents: DataFrame, definition: str) -> DataFrame:

@@ -8,6 +8,12 @@ as many decisions as its leaf is deep, and the probabilities of all words sum to
 Words with the same ending are neighbours in the tree, and frequent ones are near
 its root.  Rarer words share a leaf by their last two bytes, within which a
 word's share follows from its count.
+
+Training is by noise-contrastive estimation: at each node the model learns to tell the
+decisions of the corpus from ones drawn by word counts alone.
+
+The tables have at most ``MAX_WORDS`` words, which bounds what tasks and driver hold: 120 bytes a word in a task
+that learns, 130 MB in all.  A larger corpus has the most frequent words in the tables.
 """
 
 from __future__ import annotations
@@ -16,7 +22,6 @@ import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -24,15 +29,20 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import saved, texts, words
+from tickframe.llm.shared import pieces, saved, texts, words
 
 END = b""  # a token of its own after the last word
 MIN_COUNT = 5  # of a word with a vector of its own
-GROUPS, SIZE = 64, 16  # groups of rarer words, length of a vector
+MAX_WORDS = 1 << 20  # with a vector of their own
+NOISE = 2  # decisions drawn for each one of the corpus
+TASK_TOKENS = 10_000_000  # tokens that a task learns from; with more, tasks send fewer tables
+REMEMBERED = 300_000  # words whose leaves a task remembers
+GROUPS, SIZE = 64, 8  # groups of rarer words, length of a vector
 BATCH, RATE = 8192, 0.1
-FEW = 100  # nodes of a level, up to which one product for each is faster
+TOP = 5  # levels of the tree whose nodes all contexts are multiplied with at once
 BLOCK = 512  # rows of a table that are averaged together
 
 
@@ -51,13 +61,14 @@ def token_counts(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Words with their places and counts, the tree over them and the groups of rarer words, and the totals of the corpus.
+    """Hashes of words with their leaves and counts, the tree over them and the groups of rarer words, and the totals of the corpus.
 
     Leaves are numbered from left to right, words first.  Node ``m`` parts the leaves below ``m`` from the others;
     ``children`` has the next node on either side, or 0 for a leaf, and ``odds`` the log odds of the right side by counts.
     """
 
-    places: dict[bytes, int]
+    hashes: np.ndarray
+    places: np.ndarray
     counts: np.ndarray
     group_sizes: np.ndarray
     root: int
@@ -66,17 +77,29 @@ class Vocabulary:
     tokens: int
     distinct: int
 
-    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Leaves of all tokens, the token count of each text, and its rarer words."""
+    def look_up(self, found: list[bytes]) -> np.ndarray:
+        """The leaves of words."""
+        own = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+        at = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+        leaves = self.places[at]
+        for k in np.flatnonzero(self.hashes[at] != own).tolist():
+            leaves[k] = len(self.places) + group(found[k])
+        return leaves
+
+    def encode(self, batch: pa.Array, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
+        """Leaves of all tokens, the token count of each text, and its rarer words; ``known`` remembers the leaves of words."""
         leaves, lengths, others = [np.zeros(0, np.int32)], [], []
         for text in texts(batch):
             found = words(text)
-            own = np.fromiter(map(self.places.get, found, repeat(-1)), np.int32, len(found))
-            rare = np.flatnonzero(own < 0)
-            others.append([found[k] for k in rare])
-            own[rare] = [len(self.places) + group(w) for w in others[-1]]
+            new = list(set(found).difference(known))
+            if new:
+                known.update(zip(new, self.look_up(new).tolist()))
+            own = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
+            others.append([found[k] for k in np.flatnonzero(own >= len(self.places)).tolist()])
             leaves += [own, np.zeros(1, np.int32)]
             lengths.append(len(found) + 1)
+            if len(known) > REMEMBERED:
+                known.clear()
         return np.concatenate(leaves), np.array(lengths, np.int64), others
 
 
@@ -103,17 +126,29 @@ def tree(weights: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The words that ``counts(token, n)`` has at least ``MIN_COUNT`` times, in the order of their endings, and totals over all."""
-    own = (F.col("n") >= MIN_COUNT) | (F.octet_length("token") == 0)
+    """The most frequent words of ``counts(token, n)``, in the order of their endings, and totals over all.
+
+    They have ``MIN_COUNT`` occurrences, or that times the least power of two that leaves at most ``MAX_WORDS`` of them.
+    """
+    power = F.floor(F.log2(F.col("n") / MIN_COUNT)).cast("int")
+    least, kept = MIN_COUNT, 0
+    for level, n in sorted(counts.where(F.col("n") >= MIN_COUNT).groupBy(power).count().collect(), reverse=True):
+        kept += n
+        if kept > MAX_WORDS:
+            least = MIN_COUNT << (level + 1)
+            break
+    own = (F.col("n") >= least) | (F.octet_length("token") == 0)
     known = counts.where(own).toArrow()
     numbers = {END: 0} | dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
     found = sorted(numbers, key=lambda x: x[::-1])  # the end comes first
     n = np.array([numbers[x] for x in found], np.int64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+    places = np.argsort(hashes).astype(np.int32)
     rest, kinds = np.zeros(GROUPS, np.int64), np.zeros(GROUPS, np.int64)
     for g, total, distinct in counts.where(~own).groupBy(F.expr(f"pmod(crc32(substring(token, -2, 2)), {GROUPS})").cast("int")).agg(
             F.sum("n"), F.count("*")).collect():
         rest[g], kinds[g] = total, distinct
-    return Vocabulary({x: k for k, x in enumerate(found)}, n, rest + kinds + 1, *tree(np.concatenate([n, rest]) + 1.0),
+    return Vocabulary(hashes[places], places, n, rest + kinds + 1, *tree(np.concatenate([n, rest]) + 1.0),
                       int(n.sum() + rest.sum()), int((n > 0).sum() + kinds.sum()))
 
 
@@ -140,30 +175,54 @@ def guesses(model: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray) ->
 
 def descend(vocab: Vocabulary, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each level of the tree, the sorted ``leaves`` below its nodes (by position), their nodes and whether they are to the right."""
-    live, node = np.arange(len(leaves)), np.full(len(leaves), vocab.root)
+    live, node = np.arange(len(leaves), dtype=np.int32), np.full(len(leaves), vocab.root, np.int32)
     while len(live):
         right = leaves[live] >= node
         yield live, node, right
-        node = vocab.children[right.astype(np.int8), node]
-        live, node = live[node > 0], node[node > 0]
+        node = np.where(right, vocab.children[1].take(node), vocab.children[0].take(node))
+        if not node.all():
+            live, node = live[node > 0], node[node > 0]
+
+
+def top_nodes(vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the upper levels, and the place of each node among them."""
+    level, found = np.array([vocab.root]), []
+    for _ in range(TOP):
+        found.append(level)
+        level = vocab.children[:, level].ravel()
+        level = level[level > 0]
+    nodes, column = np.concatenate(found), np.zeros(len(vocab.odds), np.int32)
+    column[nodes] = np.arange(len(nodes))
+    return nodes, column
 
 
 def chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def contrast(odds: np.ndarray, by_count: np.ndarray, right: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The slope of noise-contrastive estimation for the log ``odds`` of going right.
+
+    ``right`` has the decisions of the corpus, ``drawn`` how many of the ``NOISE`` ones for each went right, with the chance ``by_count``.
+    """
+    p, q = chance(odds), NOISE * by_count
+    real_right, real_left = p / (p + q), (1 - p) / (1 - p + NOISE - q)  # how surely such a decision is one of the corpus
+    return np.where(right, (1 - real_right) * (1 - p), (real_left - 1) * p) + (NOISE - drawn) * real_left * p - drawn * real_right * (1 - p)
+
+
 class Trainer:
-    """Steps up the likelihood with a learning rate for each weight."""
+    """Steps that tell the corpus from noise, with a learning rate for each row of the tables."""
 
     def __init__(self, vocab: Vocabulary):
-        self.vocab, self.model = vocab, start(vocab)
-        self.past = {k: np.full(v.shape, 1e-2, np.float32) for k, v in self.model.items()}
+        self.vocab, self.model, self.random = vocab, start(vocab), np.random.default_rng(5)
+        self.past = {k: np.full(len(v), 1e-2, np.float32) for k, v in self.model.items()}
         self.times = {k: np.zeros(len(v), np.float32) for k, v in self.model.items()}  # tokens that each row learned from
+        self.by_count, (self.nodes, self.column) = chance(vocab.odds), top_nodes(vocab)
 
     def _move(self, name: str, rows, slope: np.ndarray, times) -> None:
-        past = self.past[name][rows] + slope * slope
+        past = self.past[name][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
         self.past[name][rows] = past
-        self.model[name][rows] += RATE * slope / np.sqrt(past)
+        self.model[name][rows] += (RATE / np.sqrt(past))[:, None] * slope
         self.times[name][rows] += times
 
     def learn(self, leaves: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
@@ -173,22 +232,23 @@ class Trainer:
             word, a, b = leaves[k::steps][order], near[k::steps][order], far[k::steps][order]
             guess = guesses(m, a, b)
             slope = np.zeros_like(guess)
-            for live, node, right in descend(self.vocab, word):
+            top = m["node"][self.nodes]
+            top_odds, top_miss = guess @ top.T, np.zeros((len(word), len(top)), np.float32)
+            for level, (live, node, right) in enumerate(descend(self.vocab, word)):
+                by_count = self.by_count.take(node)
+                drawn = (self.random.random((NOISE, len(node)), np.float32) < by_count).sum(axis=0, dtype=np.float32)
+                if level < TOP:
+                    place = live * len(top) + self.column.take(node)
+                    top_miss.ravel()[place] = contrast(top_odds.ravel().take(place), by_count, right, drawn)
+                    continue
                 first = np.flatnonzero(np.diff(node, prepend=-1))
                 times = np.diff(first, append=len(node))
-                own = guess if len(live) == len(guess) else guess.take(live, axis=0)
-                weights = np.repeat(m["node"].take(node[first], axis=0), times, axis=0)
-                miss = (right - chance(np.einsum("ij,ij->i", own, weights)))[:, None]
-                weights *= miss
-                if len(live) == len(guess):
-                    slope += weights
-                else:
-                    slope[live] += weights
-                if len(first) < FEW:
-                    sums = np.stack([miss[i:i + n, 0] @ own[i:i + n] for i, n in zip(first.tolist(), times.tolist())])
-                else:
-                    sums = np.add.reduceat(miss * own, first, axis=0)
-                self._move("node", node[first], sums, times)
+                own, weights = guess.take(live, axis=0), np.repeat(m["node"].take(node[first], axis=0), times, axis=0)
+                miss = contrast(np.einsum("ij,ij->i", own, weights), by_count, right, drawn)[:, None]
+                slope[live] += weights * miss
+                self._move("node", node[first], np.add.reduceat(miss * own, first, axis=0), times)
+            slope += top_miss @ top
+            self._move("node", self.nodes, top_miss.T @ guess, np.count_nonzero(top_miss, axis=0))
             slope = np.ascontiguousarray(slope[:, :SIZE])
             va, vb, both = m["context"].take(a, axis=0), m["context"].take(b, axis=0), np.concatenate([a, b])
             slopes = np.concatenate([slope @ m["near"].T, slope @ m["far"].T])
@@ -220,7 +280,7 @@ def _average(table: pa.Table) -> pa.Table:
         total[rows] += n[:, None] * weights
     rows = np.flatnonzero(times)
     return pa.Table.from_pylist([{"name": table["name"][0].as_py(), "block": table["block"][0].as_py(), "rows": rows.astype(np.int16).tobytes(),
-                                  "times": times[rows].astype(np.float32).tobytes(), "weights": (total[rows] / times[rows, None]).astype(np.float32).tobytes()}], LEARNED)
+                                  "times": times[rows].astype(np.float32).tobytes(), "weights": (total[rows] / times[rows, None]).astype(np.float16).tobytes()}], LEARNED)
 
 
 def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
@@ -228,34 +288,38 @@ def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocab))
 
     def learn(batches):
-        trainer = Trainer(pickle.loads(shared.value))
-        for batch in batches:
-            leaves, _, _ = trainer.vocab.encode(batch["text"])
+        trainer, known = Trainer(pickle.loads(shared.value)), {}
+        for batch in pieces(batches):
+            leaves, _, _ = trainer.vocab.encode(batch["text"], known)
             trainer.learn(leaves, *contexts(leaves))
         found = trainer.learned()
         while part := [x for x, _ in zip(found, range(256))]:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*part), LEARNED.types)], schema=LEARNED)
 
     schema = "name string, block long, rows binary, times binary, weights binary"
-    parts = documents.select("text").mapInArrow(learn, schema)
+    parts = documents.select("text").coalesce(-(-vocab.tokens // TASK_TOKENS)).mapInArrow(learn, schema)
     model = start(vocab)
     for name, block, rows, _, weights in parts.groupBy("name", "block").applyInArrow(_average, schema).toLocalIterator():
         rows = np.frombuffer(rows, np.int16).astype(np.int64) + block * BLOCK
-        model[name][rows] = np.frombuffer(weights, np.float32).reshape(len(rows), -1)
+        model[name][rows] = np.frombuffer(weights, np.float16).reshape(len(rows), -1)
     return model
 
 
 def log_chances(model: dict[str, np.ndarray], vocab: Vocabulary, leaves: np.ndarray) -> np.ndarray:
     """ln P of each token's leaf after the two tokens before it."""
     near, far = contexts(leaves)
-    out = np.zeros(len(leaves))
+    (nodes, column), out = top_nodes(vocab), np.zeros(len(leaves))
     for at in range(0, len(leaves), BATCH):
         order = at + np.argsort(leaves[at:at + BATCH], kind="stable")
         guess = guesses(model, near[order], far[order])
-        for live, node, right in descend(vocab, leaves[order]):
-            own = guess if len(live) == len(guess) else guess.take(live, axis=0)
-            odds = np.einsum("ij,ij->i", own, model["node"].take(node, axis=0))
-            out[order[live]] -= np.log1p(np.exp(np.clip(np.where(right, -odds, odds), -80, 80)))
+        top, found = guess @ model["node"][nodes].T, np.zeros(len(order), np.float32)
+        for level, (live, node, right) in enumerate(descend(vocab, leaves[order])):
+            if level < TOP:
+                odds = top.ravel().take(live * len(nodes) + column.take(node))
+            else:
+                odds = np.einsum("ij,ij->i", guess.take(live, axis=0), model["node"].take(node, axis=0))
+            found[live] -= np.log1p(np.exp(np.clip(np.where(right, -odds, odds), -80, 80)))
+        out[order] = found
     return out
 
 
@@ -272,11 +336,11 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, train(training, vocab))))
 
     def score(batches):
-        vocab, model = pickle.loads(shared.value)
+        (vocab, model), known = pickle.loads(shared.value), {}
         counts = np.concatenate([vocab.counts, np.zeros(GROUPS, np.int64)])
         logs, sizes = np.log10(counts + 1.0), np.concatenate([np.zeros(len(vocab.counts)), np.log10(vocab.group_sizes)])
-        for batch in batches:
-            leaves, lengths, others = vocab.encode(batch["text"])
+        for batch in pieces(batches):
+            leaves, lengths, others = vocab.encode(batch["text"], known)
             chances = log_chances(model, vocab, leaves) / np.log(10) - sizes[leaves]
             at = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
             total = lambda x: pa.array(np.add.reduceat(x, at) if len(at) else x)
