@@ -26,11 +26,12 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from tokenizers import Tokenizer
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import pieces
+from tickframe.llm.shared import forget_late, pieces
 
 END = "\n"  # stands for the end of a word, as one letter that no token has
 NEVER = 1 << 60
 REMEMBERED, LONGEST = 400_000, 4_000  # number and length of chunks whose ids are remembered
+PAIRS = 2_000_000  # pairs of tokens that are remembered
 
 
 class Encoder:
@@ -68,7 +69,7 @@ class Encoder:
             self.automaton.add_word(letters, (len(letters) - 1, number, self.fitting[-1]))
             self.lengths[number] = len(letters)
         self.automaton.make_automaton()
-        self.edges, self.words, self.known = ({}, {}), {}, {}  # of tokens; ids of words and of chunks, as far as met
+        self.edges, self.words, self.known, self.pairs = ({}, {}), {}, {}, 0  # of tokens; ids of words and of chunks met; pairs in fitting
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of a token while it is made, from the last to the first, and the merge that ends each."""
@@ -104,6 +105,7 @@ class Encoder:
             try:
                 fits = fitting[before]
             except KeyError:
+                self.pairs += 1
                 fits = fitting[before] = before is not None and (before < 0 or self.fits(before, token))
             if fits:
                 last[at + 1], done = token, at
@@ -153,8 +155,14 @@ class Encoder:
         if new:
             known.update(zip(new, self.encode_chunks(new)))
         found = list(chain.from_iterable(map(known.__getitem__, chunks)))
-        if len(known) > REMEMBERED or any(len(chunk) > LONGEST for chunk in new):
-            for memory in (known, self.words, *self.fitting):
+        if any(len(chunk) > LONGEST for chunk in new):
+            known.clear()
+            self.words.clear()
+        forget_late(known, REMEMBERED)
+        forget_late(self.words, REMEMBERED)
+        if self.pairs > PAIRS:
+            self.pairs = 0
+            for memory in self.fitting:
                 memory.clear()
         return found
 

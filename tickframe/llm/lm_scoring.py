@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import pieces, saved, texts, words
+from tickframe.llm.shared import forget_late, pieces, saved, texts, words
 
 END = b""  # a token of its own after the last word
 MIN_COUNT = 5  # of a word with a vector of its own
@@ -98,8 +98,7 @@ class Vocabulary:
             others.append([found[k] for k in np.flatnonzero(own >= len(self.places)).tolist()])
             leaves += [own, np.zeros(1, np.int32)]
             lengths.append(len(found) + 1)
-            if len(known) > REMEMBERED:
-                known.clear()
+            forget_late(known, REMEMBERED)
         return np.concatenate(leaves), np.array(lengths, np.int64), others
 
 
@@ -297,7 +296,7 @@ def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*part), LEARNED.types)], schema=LEARNED)
 
     schema = "name string, block long, rows binary, times binary, weights binary"
-    parts = documents.select("text").coalesce(-(-vocab.tokens // TASK_TOKENS)).mapInArrow(learn, schema)
+    parts = documents.select("text").coalesce(1 + vocab.tokens // TASK_TOKENS).mapInArrow(learn, schema)
     model = start(vocab)
     for name, block, rows, _, weights in parts.groupBy("name", "block").applyInArrow(_average, schema).toLocalIterator():
         rows = np.frombuffer(rows, np.int16).astype(np.int64) + block * BLOCK

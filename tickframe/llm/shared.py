@@ -40,6 +40,13 @@ def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def forget_late(memory: dict, most: int) -> None:
+    """Keep a memory at ``most`` keys: beyond that, only the half met first stays, which has nearly all frequent words."""
+    if len(memory) > most:
+        for key in list(memory)[most // 2:]:
+            del memory[key]
+
+
 def texts(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column; None stays None."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
