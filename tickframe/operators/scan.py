@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all rows of a key to
 one task, so one hot instrument (or log partition) would serialize the job.
-Instead the ordering column is cut into chunks of a fixed width, so a hot key
-is spread over many of them, and a row's chunk follows from the row alone: no
-pass over the data is needed, and every retry sees the same chunks.  Each chunk
+Instead the ordering column is cut into chunks of about equal row counts, however
+dense or sparse its values are, so a hot key is spread over many of them.  The
+cuts are quantiles, measured over that column alone; after that a row's
+chunk follows from the row, and every retry sees the same chunks.  Each chunk
 computes its local running aggregate, a small table of
 chunk totals gives every chunk the aggregate of all earlier chunks of its
 key, and the two are combined.  Works for associative aggregates:
@@ -13,11 +14,13 @@ max, min, sum and count.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values of the ordering column in one chunk.
-CHUNK_WIDTH = 1 << 16
+# Rows of a chunk, as long as there are no more chunks than this.
+CHUNK_ROWS = 1 << 16
+MAX_CHUNKS = 4096
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 _ROLLUP = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum}
@@ -34,8 +37,27 @@ def _combine(fn: str, local: Column, prior: Column) -> Column:
         F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0)))
 
 
+def in_chunks(df: DataFrame, column: str, width: int | None = None) -> DataFrame:
+    """``df`` with ``_chunk``, which ascends with ``column``: of ``width`` values each, or else of about ``CHUNK_ROWS`` rows.
+
+    Cuts are made in floating point from the least value on, so values closer than
+    the range divided by 2^53 stay together.
+    """
+    if width:
+        return df.withColumn("_chunk", F.expr(f"{column} div {width}L"))
+    rows, least = df.agg(F.count(column), F.min(column)).first()
+    chunks = min(MAX_CHUNKS, -(-rows // CHUNK_ROWS))
+    if chunks < 2:
+        return df.withColumn("_chunk", F.lit(0.0))
+    df = df.withColumn("_from_least", F.col(column) - F.lit(least))
+    shares = F.array(*[F.lit(k / chunks) for k in range(1, chunks)])
+    cuts = df.agg(F.percentile_approx("_from_least", shares, 2 * MAX_CHUNKS)).first()[0]
+    splits = [float("-inf"), *sorted(set(map(float, cuts))), float("inf")]
+    return Bucketizer(splits=splits, inputCol="_from_least", outputCol="_chunk").transform(df).drop("_from_least")
+
+
 def running_aggregate(df: DataFrame, key: str, order: str, measures: list[tuple[str, str, str]],
-                      inclusive: bool = True, width: int = CHUNK_WIDTH, dedup: bool = False,
+                      inclusive: bool = True, width: int | None = None, dedup: bool = False,
                       cut_by: str | None = None) -> DataFrame:
     """Add running aggregates per ``key`` along ``order`` (which must be unique per row).
 
@@ -45,12 +67,12 @@ def running_aggregate(df: DataFrame, key: str, order: str, measures: list[tuple[
     max/min of an empty frame are NULL).  ``dedup`` first drops rows
     repeating an ``order`` value.
 
-    A chunk spans ``width`` values of ``cut_by`` (default ``order``; it must
-    be an integer and ascend with ``order``).
+    Chunks are cut by ``cut_by`` (default ``order``; it must be an integer and
+    ascend with ``order``): into ``width`` values each if given, else by row counts.
     """
+    chunked = in_chunks(df, cut_by or order, width)
     if dedup:
-        df = df.dropDuplicates([order])
-    chunked = df.withColumn("_chunk", F.expr(f"{cut_by or order} div {width}L"))
+        chunked = chunked.dropDuplicates([order])
 
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
