@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tickframe.operators import audit, candles, feed, lateness, rolling
 from tickframe.plans.jobs import compact_changelogs
@@ -75,6 +77,86 @@ def test_trade_streams_equal_batch_for_any_arrival(spark, sf0001, tmp_path):
     assert log.count() == log.select("partition", "offset").distinct().count() == trades.select("seq").distinct().count()
 
 
+BIG = 7_400_000_000_000_000_000  # positions in real logs are this large and far apart
+
+
+def _trades_file(folder: str, name: str, rows) -> None:
+    """A file of trades from ``(seq, ts_ms, instrument, price)``; it appears in ``folder`` complete."""
+    schema = pa.schema([("seq", pa.int64()), ("ts_ms", pa.int64()), ("order_id", pa.int64()), ("instrument_id", pa.int32()), ("side", pa.string()),
+                        ("price", pa.decimal128(18, 2)), ("quantity", pa.decimal128(18, 0))])
+    rows = [{"seq": BIG + seq * 3_000_000_001, "ts_ms": ts, "order_id": 0, "instrument_id": i, "side": "BUY", "price": Decimal(price), "quantity": Decimal(1)}
+            for seq, ts, i, price in rows]
+    path = os.path.join(tempfile.mkdtemp(prefix="tickframe-file-"), name)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    os.link(path, os.path.join(folder, name))
+
+
+def _service_equals_batch(spark, src, out):
+    trades = spark.read.parquet(src)
+    names = ["instrument_id", "open", "high", "low", "close", "volume", "trade_count", "start_time", "end_time"]
+    state = stream_trades.published_state(spark, out)
+    for kind, want in (("candle", candles.candles(lateness.on_time_trades(trades))), ("rolling", rolling.rolling_snapshot(trades))):
+        assert normalize(state.where(f"kind = '{kind}'").select(*names).collect()) == normalize(want.select(*names).collect())
+    for name in ("candles", "rolling"):
+        log = spark.read.parquet(f"{out}/{name}/changelog")
+        assert log.count() == log.select("partition", "offset").distinct().count()
+        assert log.groupBy("partition").agg((F.max("offset") + 1 - F.count("*")).alias("gap")).where("gap <> 0").count() == 0
+
+
+def test_service_takes_stragglers_deletes_candles_and_recovers(spark, monkeypatch):
+    """A straggler moves the clock so that the only trades of two candles are late; one output fails on the way."""
+    src, out = tempfile.mkdtemp(prefix="tickframe-src-"), tempfile.mkdtemp(prefix="tickframe-service-")
+    _trades_file(src, "a.parquet", [(10, 60_000, 0, 5), (11, 61_000, 12, 6), (12, 130_000, 0, 6), (13, 130_000, 12, 6)])
+    stream_trades.stream_aggregation_service(spark, src, out)
+    _service_equals_batch(spark, src, out)
+    _trades_file(src, "b.parquet", [(1, 125_000, 0, 9), (2, 125_000, 12, 9)])
+    publish, failures = stream_trades._publish, iter([True])
+
+    def fail_once(*args):
+        if next(failures, False):
+            raise OSError("made up for the test")
+        publish(*args)
+
+    monkeypatch.setattr(stream_trades, "_publish", fail_once)
+    stream_trades.stream_aggregation_service(spark, src, out)
+    _service_equals_batch(spark, src, out)
+    assert spark.read.parquet(f"{out}/candles/changelog").where("value is null").count() == 2
+
+
+def test_straggler_moves_only_flags_before_the_clock_reached_it(spark):
+    src, out = tempfile.mkdtemp(prefix="tickframe-src-"), tempfile.mkdtemp(prefix="tickframe-late-")
+    for n in range(3):
+        _trades_file(src, f"{n}.parquet", [(100 + 100 * n + k, 1000 * (100 * n + k), k % 2, 5) for k in range(100)])
+        stream_trades.stream_late_trades(spark, src, out)
+    _trades_file(src, "old.parquet", [(99, 50_500, 0, 5), (150, 1, 1, 5)])
+    _trades_file(src, "new.parquet", [(900, 400_000, 0, 5), (901, 10, 1, 5)])
+    late = stream_trades.stream_late_trades(spark, src, out)
+    assert normalize(late.collect()) == normalize(lateness.late_trades(spark.read.parquet(src)).collect())
+    rewritten = spark.read.parquet(f"{out}/flags/write_id=3").count()
+    assert rewritten == 4 + 26  # instrument 0 had 26 trades before its clock reached 50,500
+
+
+def test_streams_keep_running_until_stopped(spark):
+    """Each job starts on an empty folder, takes in files as they come, and ends with the batch result."""
+    src = tempfile.mkdtemp(prefix="tickframe-src-")
+    always = {"processingTime": "1 second"}
+    out = {name: tempfile.mkdtemp(prefix=f"tickframe-{name}-") for name in ("late", "candles", "rolling", "service")}
+    queries = [stream_trades.stream_late_trades(spark, src, out["late"], trigger=always), stream_trades.stream_candles(spark, src, out["candles"], trigger=always),
+               stream_trades.stream_rolling_stats(spark, src, out["rolling"], trigger=always),
+               *stream_trades.stream_aggregation_service(spark, src, out["service"], trigger=always).values()]
+    for n in range(2):
+        _trades_file(src, f"{n}.parquet", [(50 * n + k, 9_000 * (50 * n + k % 45), k % 3, k + 1) for k in range(50)])
+        for query in queries:
+            query.processAllAvailable()
+    for query in queries:
+        query.stop()
+    trades = spark.read.parquet(src)
+    assert normalize(stream_trades.late_flags(spark, out["late"]).collect()) == normalize(lateness.late_trades(trades).collect())
+    assert normalize(stream_trades.live_candles(spark, out["candles"]).collect()) == normalize(candles.candles(lateness.on_time_trades(trades)).collect())
+    assert normalize(stream_trades.live_statistics(spark, out["rolling"]).collect()) == normalize(rolling.rolling_snapshot(trades).collect())
+    _service_equals_batch(spark, src, out["service"])
+
+
 def test_log_streams_lose_nothing_that_comes_late(spark, sf0001, tmp_path):
     files = _out_of_order(pq.read_table(os.path.join(sf0001, "market_updates.parquet")), str(tmp_path), "timestamp")
     src, _ = _staged(files)

@@ -17,6 +17,7 @@ from tickframe.functions.decimals import add_wire_decimal
 from tickframe.functions.keys import instrument_key, key_instrument, key_window_start, kind_of_topic
 from tickframe.functions.wire import decode_market_records, decode_records
 from tickframe.operators.dedup import dedup_records
+from tickframe.operators.scan import running_aggregate
 from tickframe.schemas import PRICE, PRICE_CHANGE, QUANTITY, VOLUME
 
 TRADE_RECORD_COLUMNS = ["topic", "partition", "offset", "ts_ms", "order_id", "instrument_id", "side", "price",
@@ -67,11 +68,6 @@ def skipped_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("records"))
 
 
-def trade_log_scan(log: DataFrame) -> DataFrame:
-    """Replay the whole trade topic from its earliest offset into trade rows."""
-    return scan_trade_log(decode_trade_records(log))
-
-
 def rekey_by_instrument(log: DataFrame) -> DataFrame:
     """Records keyed by the instrument in their payload instead of their incoming key."""
     d = _decoded_trades(log).where(F.col("error").isNull())
@@ -173,3 +169,14 @@ def next_offsets(log: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
     """Per partition of ``topic``: the first free offset (largest existing offset + 1)."""
     return (log.where(F.col("topic") == topic).groupBy("partition")
             .agg((F.max("offset") + F.lit(1)).alias("next_offset")))
+
+
+def with_offsets(records: DataFrame, starts: DataFrame, order: str, cut_by: str | None = None) -> DataFrame:
+    """``records`` with consecutive offsets in each ``partition``, along ``order``, which must be unique there.
+
+    ``starts(partition, next_offset)`` has each partition's first free offset (0 where it has no row).
+    ``cut_by`` is as in ``running_aggregate``.
+    """
+    numbered = running_aggregate(records.withColumn("_one", F.lit(1)), "partition", order, [("_n", "count", "_one")], cut_by=cut_by)
+    return numbered.join(starts, "partition", "left").select(
+        *records.columns, (F.coalesce("next_offset", F.lit(0)) + F.col("_n") - F.lit(1)).alias("offset"))

@@ -1,9 +1,14 @@
-"""Streaming jobs over the logs: compaction, traffic totals, the feed and intake."""
+"""Streaming jobs over the logs: compaction, traffic totals, the feed and intake.
+
+Each job returns its result after taking in all there is, or, with a ``trigger``, the
+handle of a query that keeps running; the function after the job reads the result then.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.config import DAY_MS
 from tickframe.operators import feed as feed_ops
@@ -20,7 +25,7 @@ from tickframe.streaming.common import BATCH_COL, read_batches, run_stream, unse
 LOG_KEY = ["topic", "partition", "offset"]
 
 
-def stream_changelog_compaction(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def stream_changelog_compaction(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Keep the decoded compacted table current while the changelog at ``source`` streams in.
 
     Each batch upserts its latest record per key with the offset as version,
@@ -28,7 +33,7 @@ def stream_changelog_compaction(spark: SparkSession, source: str, out_dir: str)
     NULL value deletes the key.
     """
     updates = read_stream(spark, source, "market_updates")
-    table = UpsertTable(spark, f"{out_dir}/compacted", ["topic", "key"], version_col="offset")
+    table = _compacted(spark, out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("topic", "key").agg(
@@ -39,11 +44,19 @@ def stream_changelog_compaction(spark: SparkSession, source: str, out_dir: str)
             decoded, ["topic", "partition", "offset"])
         table.upsert(rows.select(*COMPACTED_COLUMNS, "_tomb"), write_id=batch_id, deleted_col="_tomb")
 
-    run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return table.current().select(*COMPACTED_COLUMNS)
+    return run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger, lambda: compacted_state(spark, out_dir))
+
+
+def _compacted(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/compacted", ["topic", "key"], version_col="offset")
+
 
+def compacted_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``stream_changelog_compaction`` has so far."""
+    return _compacted(spark, out_dir).current().select(*COMPACTED_COLUMNS)
 
-def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str, trigger: dict | None = None) -> DataFrame:
+
+def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Live traffic totals per topic and key over several log streams.
 
     The lengths of all records are kept by offset, so a copy counts once
@@ -53,7 +66,7 @@ def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str,
     union = streams[0]
     for other in streams[1:]:
         union = union.unionByName(other)
-    table = UpsertTable(spark, f"{out_dir}/totals", ["topic", "key"])
+    table = _totals(spark, out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(unseen(batch, f"{out_dir}/sizes", batch_id, LOG_KEY, "offset"), f"{out_dir}/sizes", batch_id)
@@ -66,14 +79,22 @@ def stream_traffic_audit(spark: SparkSession, sources: list[str], out_dir: str,
             F.sum("records").alias("records"), F.sum("total_bytes").alias("total_bytes"), F.max("max_bytes").alias("max_bytes"),
             F.sum("null_values").alias("null_values")), write_id=batch_id)
 
-    run_stream(union.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
-    return table.current().select(*AUDIT_COLUMNS)
+    return run_stream(union.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger, lambda: traffic_totals(spark, out_dir))
+
+
+def _totals(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/totals", ["topic", "key"])
+
+
+def traffic_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals that ``stream_traffic_audit`` has so far."""
+    return _totals(spark, out_dir).current().select(*AUDIT_COLUMNS)
 
 
 FEED_DELIVERY_COLUMNS = ["session_id", "topic", "partition", "offset", "kind", "instrument_id", "ts_ms", "json"]
 
 
-def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Tail both changelogs and deliver every message to the sessions open at its time.
 
     Per batch: leave out records that an earlier batch had, decode keys and
@@ -93,12 +114,16 @@ def feed_service(spark: SparkSession, source: str, sessions: DataFrame, out_dir:
         write_batch(feed_ops.fan_out(messages, sessions).select(*FEED_DELIVERY_COLUMNS),
                     f"{out_dir}/deliveries", batch_id)
 
-    run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
+    return run_stream(updates.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger, lambda: feed_deliveries(spark, out_dir))
+
+
+def feed_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``feed_service`` has delivered so far."""
     return read_batches(spark, f"{out_dir}/deliveries").select(*FEED_DELIVERY_COLUMNS)
 
 
 def order_intake_stream(spark: SparkSession, source: str, instruments: DataFrame, existing_log: DataFrame,
-                        out_dir: str, trigger: dict | None = None) -> DataFrame:
+                        out_dir: str, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """The intake job on a stream of order requests, appending to the trade log once per request.
 
     A batch leaves out requests that an earlier one decided, however long ago.
@@ -129,16 +154,19 @@ def order_intake_stream(spark: SparkSession, source: str, instruments: DataFrame
             numbered.select("request_id", "partition"), "request_id", "left")
         write_batch(outcomes, f"{out_dir}/outcomes", batch_id)
 
-    run_stream(requests.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
+    return run_stream(requests.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger, lambda: intake_outcomes(spark, out_dir))
+
+
+def intake_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``order_intake_stream`` has decided so far."""
     return read_batches(spark, f"{out_dir}/outcomes").select("request_id", "reject_reason", "partition")
 
 
-def trade_history_load(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None) -> DataFrame:
+def trade_history_load(spark: SparkSession, source: str, out_dir: str, trigger: dict | None = None) -> DataFrame | StreamingQuery:
     """Land the trade log in a history table by day, and what cannot be read in a quarantine; return both counted.
 
     A record lands once, whenever its copies arrive.  ``day_start`` is the UTC
-    day of the record's time.  With ``trigger={"processingTime": "1 second"}``
-    the load runs until it is stopped.
+    day of the record's time.
     """
     log = read_stream(spark, source, "trade_log")
     history, quarantined = f"{out_dir}/history", f"{out_dir}/quarantine"
@@ -151,8 +179,7 @@ def trade_history_load(spark: SparkSession, source: str, out_dir: str, trigger:
         write_batch(records.where("error is not null").select(*LOG_KEY, "timestamp", "day_start", "error", "value"), quarantined, batch_id)
         records.unpersist()
 
-    run_stream(log.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger)
-    return landed_records(spark, out_dir)
+    return run_stream(log.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", trigger, lambda: landed_records(spark, out_dir))
 
 
 def landed_records(spark: SparkSession, out_dir: str) -> DataFrame:
