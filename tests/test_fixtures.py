@@ -143,7 +143,7 @@ def test_fan_out_has_no_replay(spark):
                                  "ts_ms long, json string")
     sessions = spark.createDataFrame([("a", 0, 20), ("b", 20, None), ("c", 40, 50), ("z", 15, 15)],
                                      "session_id string, connected_ms long, disconnected_ms long")
-    pairs = sorted((r.session_id, r.ts_ms) for r in feed.fan_out(msgs, sessions, bucket_ms=7).collect())
+    pairs = sorted((r.session_id, r.ts_ms) for r in feed.fan_out(msgs, sessions).collect())
     assert pairs == [("a", 10), ("b", 20), ("b", 30)]
     counts = {r.session_id: r.messages for r in feed.delivery_counts(msgs, sessions).collect()}
     assert counts == {"a": 1, "b": 2, "c": 0, "z": 0}
