@@ -183,3 +183,19 @@ def test_empty_tables_give_empty_results(spark):
     assert toxicity_scores(none, train(none, labels)).isEmpty() and language_scores(none, none).isEmpty()
     assert decontamination.benchmark_matches(none, spark.createDataFrame([], "item_id long, text string")).isEmpty()
     assert mixing_rates(none, spark.createDataFrame([(1, "a")], "doc_id long, domain string"), {"a": 1}).isEmpty()
+
+
+def test_mixing_tells_what_it_misses(spark):
+    docs = spark.createDataFrame([(k, "red green" if k < 5 else "one two") for k in range(10)], DOCS)
+    labelled = spark.createDataFrame([(1, "colour"), (2, "colour"), (7, "number")], "doc_id long, domain string")
+    with pytest.warns(UserWarning, match="no labelled documents for music"):
+        mixing_rates(docs, labelled, {"colour": 1, "music": 1})
+    with pytest.warns(UserWarning, match="off their targets: colour by -"):
+        mixing_rates(docs, labelled, {"colour": 9, "number": 1}, max_steps=1)
+
+
+def test_mixing_without_labels_uses_every_document_once(spark):
+    docs = spark.createDataFrame([(1, "red green"), (2, None)], DOCS)
+    with pytest.warns(UserWarning, match="no labelled documents for colour"):
+        found = mixing_rates(docs, spark.createDataFrame([], "doc_id long, domain string"), {"colour": 1}).collect()
+    assert {tuple(r) for r in [(r.doc_id, r.n_tokens, r.rate, len(r.memberships)) for r in found]} == {(1, 2, 1.0, 0), (2, 0, 1.0, 0)}

@@ -8,6 +8,7 @@ tokens of each domain meet their targets.  Both run as DataFrame operations.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,9 @@ def _fit(rows: DataFrame, domains: list[str], targets: dict[str, float], toleran
         slope = sum((F.col("p")[k] * ((a - b) / m) for k, (a, b, m) in enumerate(zip(sums, goal, mass)) if m), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - slope)
         sums = _domain_sums(rows, rate, len(domains))
+    missed = {d: (a - b) / corpus for d, a, b in zip(domains, sums, goal) if corpus and abs(a - b) > tolerance * corpus}
+    if missed:
+        warnings.warn("domain shares are off their targets: " + ", ".join(f"{d} by {x:+.1%}" for d, x in missed.items()), stacklevel=3)
     return rate
 
 
@@ -96,16 +100,24 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     ``max_steps`` are done; each step takes one distributed sum for each domain.
     A NULL or blank text has no tokens and the memberships of the priors.
 
+    A warning names targets that were missed, and domains with a target but no
+    labelled document, whose share goes to the others.  Without any labelled
+    document every rate is 1, and no document has memberships.
+
     The fit reads a saved table of probabilities; the rows returned compute
     theirs anew, so that no text is shuffled or written for it.
     """
     weights = word_weights(documents, labelled)
+    unknown = [d for d, share in targets.items() if share > 0 and d not in weights]
+    if unknown:
+        warnings.warn(f"no labelled documents for {', '.join(unknown)}", stacklevel=2)
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_tokens", "memberships", "rate")]
     if not weights:
-        raise ValueError("no labelled documents")
+        rows = _memberships(documents, {"": (0.0, [])}, evidence)
+        return rows.select(*kept, "n_tokens", F.create_map().cast("map<string, double>").alias("memberships"), F.lit(1.0).alias("rate"))
     domains = list(weights)
     rate = _fit(saved(_memberships(documents.select("text"), weights, evidence).drop("row"), "memberships"), domains, targets, tolerance, max_steps)
     members = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("p"))
-    kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_tokens", "memberships", "rate")]
     return _memberships(documents, weights, evidence).select(*kept, "n_tokens", members.alias("memberships"), rate.alias("rate"))
 
 
