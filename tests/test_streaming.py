@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import audit, candles, feed, lateness, rolling
 from tickframe.plans.jobs import compact_changelogs
-from tickframe.sources.logs import decode_market_updates_full
+from tickframe.sources.logs import decode_market_updates_full, decode_trade_records, scan_trade_log, trade_stream
+from tickframe.sources.tables import read_stream
 from tickframe.streaming import logs as stream_logs
 from tickframe.streaming import trades as stream_trades
 
@@ -128,12 +129,12 @@ def test_straggler_moves_only_flags_before_the_clock_reached_it(spark):
     for n in range(3):
         _trades_file(src, f"{n}.parquet", [(100 + 100 * n + k, 1000 * (100 * n + k), k % 2, 5) for k in range(100)])
         stream_trades.stream_late_trades(spark, src, out)
-    _trades_file(src, "old.parquet", [(99, 50_500, 0, 5), (150, 1, 1, 5)])
+    _trades_file(src, "old.parquet", [(99, 50_500, 0, 5), (98, 1, 1, 5)])
     _trades_file(src, "new.parquet", [(900, 400_000, 0, 5), (901, 10, 1, 5)])
     late = stream_trades.stream_late_trades(spark, src, out)
     assert normalize(late.collect()) == normalize(lateness.late_trades(spark.read.parquet(src)).collect())
     rewritten = spark.read.parquet(f"{out}/flags/write_id=3").count()
-    assert rewritten == 4 + 26  # instrument 0 had 26 trades before its clock reached 50,500
+    assert rewritten == 4 + 27 + 1  # instrument 0 had 27 trades before its clock reached 50,500, and one of instrument 1 had no clock
 
 
 def test_streams_keep_running_until_stopped(spark):
@@ -157,6 +158,18 @@ def test_streams_keep_running_until_stopped(spark):
     _service_equals_batch(spark, src, out["service"])
 
 
+def test_trade_log_streams_into_candles(spark, sf0001):
+    """Offsets repeat across partitions, so trades are told apart by instrument too."""
+    _, files = _split(os.path.join(sf0001, "trade_log.parquet"), "timestamp", 2)
+    src, out = tempfile.mkdtemp(prefix="tickframe-src-"), tempfile.mkdtemp(prefix="tickframe-candles-")
+    for f in files:
+        _feed(src, f)
+        live = stream_trades.stream_candles(spark, trade_stream(read_stream(spark, src, "trade_log")), out)
+    trades = scan_trade_log(decode_trade_records(spark.read.parquet(*files)))
+    want = candles.candles(lateness.on_time_trades(trades, deduplicated=True), deduplicated=True)
+    assert normalize(live.collect()) == normalize(want.collect())
+
+
 def test_log_streams_lose_nothing_that_comes_late(spark, sf0001, tmp_path):
     files = _out_of_order(pq.read_table(os.path.join(sf0001, "market_updates.parquet")), str(tmp_path), "timestamp")
     src, _ = _staged(files)

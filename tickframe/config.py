@@ -8,9 +8,6 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
-# Trailing frame of the 24-hour statistics, closed at both ends.
-ROLLING_SPAN_MS = DAY_MS
-
 # Topic names of the trade log and of the two aggregate changelogs.
 TRADE_TOPIC = "xch.fills.v2"
 CANDLE_TOPIC = "xch.bars.minute.v2"
@@ -20,13 +17,6 @@ ROLLING_TOPIC = "xch.stats.day.v2"
 # partition i mod LOG_PARTITIONS.
 LOG_PARTITIONS = 12
 
-# Scales of the exact decimals: prices carry cents, quantities are whole.
-PRICE_SCALE = 2
-QUANTITY_SCALE = 0
-
 # Feed message kinds.
 KIND_CANDLE = "candle"
 KIND_ROLLING = "rolling"
-
-# Reject reasons of order validation, in the order the rules are checked.
-REJECT_REASONS = ("malformed", "unknown_instrument", "bad_side", "bad_price", "bad_quantity")

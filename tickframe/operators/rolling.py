@@ -155,7 +155,6 @@ def rolling_snapshot(trades: DataFrame, span_ms: int = DAY_MS, deduplicated: boo
         *ROLLING_COLUMNS)
 
 
-TRADE_ELEMENT = "struct<seq:bigint,ts_ms:bigint,side:string,price:decimal(18,2),quantity:decimal(18,0)>"
 
 
 def rolling_snapshot_with_trades(trades: DataFrame, span_ms: int = DAY_MS) -> DataFrame:

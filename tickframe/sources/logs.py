@@ -24,9 +24,9 @@ TRADE_RECORD_COLUMNS = ["topic", "partition", "offset", "ts_ms", "order_id", "in
                         "quantity", "error"]
 
 
-def _decoded_trades(log: DataFrame) -> DataFrame:
+def _decoded_trades(log: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every distinct trade record with raw members, exact values and ``error``; value kept."""
-    raw = decode_records(dedup_records(log).select("topic", "partition", "offset", "key", "value", "timestamp"),
+    raw = decode_records((dedup_records(log) if deduplicate else log).select("topic", "partition", "offset", "key", "value", "timestamp"),
                          "trade")
     raw = add_wire_decimal(raw, "price_unscaled", "price_scale", "_price", 18, 2)
     raw = add_wire_decimal(raw, "quantity_unscaled", "quantity_scale", "_quantity", 18, 0)
@@ -35,7 +35,7 @@ def _decoded_trades(log: DataFrame) -> DataFrame:
     return raw.withColumn("error", error)
 
 
-def decode_trade_records(log: DataFrame, *keep: str) -> DataFrame:
+def decode_trade_records(log: DataFrame, *keep: str, deduplicate: bool = True) -> DataFrame:
     """Trade log records as typed trade columns; undecodable records flagged in ``error``.
 
     ``keep`` names columns of the log (value, timestamp) to carry along.
@@ -45,7 +45,7 @@ def decode_trade_records(log: DataFrame, *keep: str) -> DataFrame:
     decimal(18,2) or quantity not exactly decimal(18,0)); decoded columns are
     NULL when it is set.
     """
-    d = _decoded_trades(log)
+    d = _decoded_trades(log, deduplicate)
     ok = F.col("error").isNull()
     return d.select(
         "topic", "partition", "offset",
@@ -63,6 +63,15 @@ def scan_trade_log(decoded: DataFrame) -> DataFrame:
         "quantity")
 
 
+def trade_stream(log: DataFrame) -> DataFrame:
+    """The trades of a streaming trade log, from Parquet segments or ``readStream.format("kafka")``, as the trade streams take them.
+
+    ``seq`` is the offset.  Copies of a record stay, since the trade streams leave
+    them out themselves, and records that cannot be read are skipped.
+    """
+    return scan_trade_log(decode_trade_records(log, deduplicate=False)).drop("partition")
+
+
 def skipped_records(decoded: DataFrame) -> DataFrame:
     """Side output of a scan: how many records were skipped, per error."""
     return decoded.where(F.col("error").isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("records"))
