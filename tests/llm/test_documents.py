@@ -100,6 +100,58 @@ def test_benchmark_passages_are_found_with_edits(spark, prose):
     assert found == {500: (1, 0), 501: (1, 4)}
 
 
+def edited(text, edits, rng):
+    """The text with letters changed, left out and added."""
+    text = list(text)
+    for _ in range(edits):
+        at = rng.randrange(len(text))
+        text[at:at + rng.randrange(2)] = rng.choice(["", "x", "q"])
+    return "".join(text)
+
+
+def fewest_edits(item, text):
+    """Edits between the item and the part of the text that is nearest to it, by the plain table of all prefixes."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(item, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (letter != other)))
+    return min(row)
+
+
+def test_parts_of_benchmark_items_are_found(spark, prose):
+    """Halves, and whole items with a tenth of their bytes edited, are found in made-up documents; others stay clean."""
+    rng = random.Random(9)
+    vowels = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randrange(1, 4))) for _ in range(300)]
+    items = [" ".join(rng.choice(vowels) for _ in range(n)) for n in (45, 60, 90, 800)]
+    rows, want = list(prose), {}
+    for k, item in enumerate(items):
+        at = rng.randrange(len(item) // 2)
+        for passage in (item[at:at + len(item) // 2 + 1], edited(item, len(item) // 10, rng), "".join(x for i, x in enumerate(item) if i % 12)):
+            want[len(rows)] = (k, item, passage)
+            rows.append((len(rows), f"{prose[k][1]} {passage} {prose[k + 4][1]}"))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.benchmark_matches(spark.createDataFrame(rows, DOCS), benchmark).collect()}
+    assert {k: r.item_id for k, r in found.items()} == {k: x[0] for k, x in want.items()}
+    for doc, (_, item, passage) in want.items():
+        if len(passage) < len(item) * 0.6:
+            assert 0.4 < found[doc].share < 0.8
+        elif len(item) < 1000:
+            assert (found[doc].share, found[doc].edits) == (1, fewest_edits(item, passage))
+
+
+def test_ruler_lines_do_not_multiply_matches():
+    index = decontamination.index_items([(1, b"-" * 600), (2, b"=-" * 300 + b" the end of the table"), (3, b"0 1 " * 50)], 0.1)
+    text = decontamination.normalised(b"-" * 1_000_000 + b" " + b"=-" * 200_000 + b" the end of the table " + b"0 1 " * 100_000)
+    assert len(text) < 200
+    assert {x[0] for x in decontamination.find_items(text, index)} == {0, 1, 2}
+
+
+def test_more_edits_than_the_filter_can_take_are_refused():
+    with pytest.raises(ValueError):
+        decontamination.index_items([(1, b"some text")], 0.2)
+
+
 def test_alignment_counts_edits():
     assert decontamination.align(b"abcdefgh", b"xxabcdefghyy", 2) == (0, 10)
     assert decontamination.align(b"abcdefgh", b"xxabcXefghyy", 2) == (1, 10)
