@@ -14,6 +14,8 @@ CASES = [
     (jobs.daily_candles, sql.DAILY_CANDLES_SQL, ["trades"]),
     (jobs.candle_revisions, sql.CANDLE_REVISIONS_SQL, ["trades"]),
     (jobs.turnover_vwap, sql.TURNOVER_VWAP_SQL, ["trades"]),
+    (jobs.order_flow, sql.ORDER_FLOW_SQL, ["trades"]),
+    (jobs.trade_outliers, sql.TRADE_OUTLIERS_SQL, ["trades"]),
     (jobs.late_trades, sql.LATE_TRADES_SQL, ["trades"]),
     (jobs.late_trade_summary, sql.LATE_TRADE_SUMMARY_SQL, ["trades"]),
     (jobs.out_of_order_trades, sql.OUT_OF_ORDER_TRADES_SQL, ["trades"]),

@@ -17,7 +17,7 @@ from tickframe.functions.decimals import decimal_to_unscaled, whole_price_unscal
 from tickframe.functions.feed_json import candle_json, rolling_json
 from tickframe.functions.keys import candle_key, instrument_key, log_partition
 from tickframe.functions.wire import candle_value, rolling_value, trade_value
-from tickframe.operators import activity, audit, candles, changelog, feed, lateness, orders, reconcile, rolling, series
+from tickframe.operators import activity, audit, candles, changelog, feed, lateness, movement, orders, reconcile, rolling, series
 from tickframe.operators.dedup import dedup_trades
 from tickframe.plans.intake import run_intake
 from tickframe.plans.tables import UpsertTable
@@ -71,6 +71,18 @@ def market_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.market_movers(_trades(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def order_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.order_flow(_trades(spark, tables_dir))
+
+
+def realized_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.realized_volatility(_trades(spark, tables_dir))
+
+
+def trade_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.trade_outliers(_trades(spark, tables_dir))
+
+
 def legacy_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.legacy_candles(lateness.on_time_trades(_trades(spark, tables_dir)))
 

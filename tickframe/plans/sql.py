@@ -161,3 +161,25 @@ SELECT seq, CAST(price * 100 AS BIGINT) AS price_unscaled, 2 AS price_scale,
        CASE WHEN price = floor(price) THEN CAST(price AS BIGINT) END AS whole_price_unscaled
 FROM {_TRADES}
 """
+
+ORDER_FLOW_SQL = f"""
+WITH w AS (
+  SELECT instrument_id, ts_ms - ((ts_ms % 60000) + 60000) % 60000 AS window_start,
+         sum(CASE WHEN side = 'BUY' THEN quantity ELSE 0 END) AS buy_volume, sum(CASE WHEN side = 'SELL' THEN quantity ELSE 0 END) AS sell_volume,
+         count(*) FILTER (side = 'BUY') AS buy_trades, count(*) FILTER (side = 'SELL') AS sell_trades
+  FROM {_TRADES} GROUP BY ALL)
+SELECT a.instrument_id, a.window_start, CAST(a.buy_volume AS DECIMAL(28,0)) AS buy_volume, CAST(a.sell_volume AS DECIMAL(28,0)) AS sell_volume,
+       a.buy_trades, a.sell_trades, CAST(sum(b.buy_volume - b.sell_volume) AS DECIMAL(28,0)) AS cumulative_delta
+FROM w a JOIN w b ON a.instrument_id = b.instrument_id AND b.window_start <= a.window_start
+GROUP BY ALL
+"""
+
+TRADE_OUTLIERS_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY ts_ms, seq) AS n FROM {_TRADES}),
+m AS (
+  SELECT a.seq, a.instrument_id, a.ts_ms, a.price, list_sort(list(b.price)) AS p
+  FROM t a JOIN t b ON a.instrument_id = b.instrument_id AND b.n BETWEEN a.n - 10 AND a.n + 10 AND b.n <> a.n
+  GROUP BY ALL),
+d AS (SELECT *, CAST((p[(len(p) + 1) // 2] + p[len(p) // 2 + 1]) * 0.5 AS DECIMAL(19,3)) AS median_price FROM m)
+SELECT seq, instrument_id, ts_ms, price, median_price FROM d WHERE abs(price - median_price) * 5 > abs(median_price)
+"""
