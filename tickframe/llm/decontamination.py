@@ -39,9 +39,17 @@ _RULER = re.compile(rb"(.{1,4}?)\1{8,}", re.DOTALL)
 def normalised(text: bytes | None) -> bytes:
     """Words joined by single spaces, with A-Z in lower case; one to four bytes that repeat more than eight times, as in ruler lines, do so eight times."""
     text = b" ".join(words(text))
+    return _RULER.sub(lambda ruler: ruler[1] * 8, text) if may_have_ruler(text) else text
+
+
+def may_have_ruler(text: bytes) -> bool:
+    """Whether one to four bytes may repeat more than eight times: the runs at both ends of such a stretch equal the next ones."""
     runs = grams(text)
-    ruled = any(np.any(runs[k:] == runs[:-k]) for k in range(1, 5))
-    return _RULER.sub(lambda ruler: ruler[1] * 8, text) if ruled else text
+    for k in range(1, 5):
+        same, far = runs[k:] == runs[:-k], 8 * (k - 1)
+        if np.any(same[far:] & same[:len(same) - far] if len(same) > far else False):
+            return True
+    return False
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -147,7 +155,7 @@ def likely_bands(text: bytes, low: int, high: int, index: Items) -> Iterator[tup
         return
     hit = np.repeat(first - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(pairs)
     place, step = index.places[hit], index.steps[hit]
-    diagonal, keys = np.repeat(at + low, count) - place, []
+    diagonal, keys, places = np.repeat(at + low, count) - place, [], []
     # A window's band has no more runs than the band of its whole item, and few items have enough there.
     bands = (index.owners[step] << 32) + diagonal // BAND + (1 << 31)
     found, shared = np.unique(bands, return_counts=True)
@@ -163,14 +171,26 @@ def likely_bands(text: bytes, low: int, high: int, index: Items) -> Iterator[tup
         window, own = window[inside].astype(np.int64), diagonal[inside]
         over = own % BAND < index.budgets[window]  # bands overlap by the budget
         keys += [(window << 32) + own // BAND + (1 << 31), (window[over] << 32) + own[over] // BAND - 1 + (1 << 31)]
-    keys, shared = np.unique(np.concatenate(keys), return_counts=True)
+        places += [place[inside], place[inside][over]]
+    keys, places = np.concatenate(keys), np.concatenate(places)
+    found, inverse, shared = np.unique(keys, return_inverse=True, return_counts=True)
+    likely = (shared >= index.needed[found >> 32])[inverse]
+    # A place of the item counts once, however often its run is repeated near by.
+    keys, places = keys[likely], places[likely]
+    order = np.lexsort((places, keys))
+    keys, places = keys[order], places[order]
+    keys, shared = np.unique(keys[(np.diff(keys, prepend=-1) != 0) | (np.diff(places, prepend=-1) != 0)], return_counts=True)
     for key in keys[shared >= index.needed[keys >> 32]].tolist():
         yield key >> 32, (key & ((1 << 32) - 1)) - (1 << 31)
 
 
-def find_windows(text: bytes, index: Items) -> dict[int, list[tuple[int, int, int, int]]]:
-    """For each item, the ``(start, end, window, edits)`` of its windows found in a normalised text; the start is approximate with edits."""
+def find_windows(text: bytes, index: Items) -> tuple[dict[int, list[tuple[int, int, int, int]]], dict[int, int]]:
+    """For each item, the ``(start, end, window, edits)`` of its windows found in a normalised text, with an approximate start after edits.
+
+    Items that the text has as they are come apart, with their place only.
+    """
     found: dict[int, set] = {}
+    whole: dict[int, int] = {}  # where each item stands as it is, or -1
     last: dict[int, int] = {}  # where each window was found last; its bands come in order
     for w in np.flatnonzero(index.needed < 1).tolist():  # shorter than a run
         at = text.find(index.texts[index.owners[w]])
@@ -178,6 +198,10 @@ def find_windows(text: bytes, index: Items) -> dict[int, list[tuple[int, int, in
             found.setdefault(int(index.owners[w]), set()).add((at, at + int(index.ends[w]), w, 0))
     for w, band in likely_bands(text, 0, len(text), index):
         k, low, high, budget = int(index.owners[w]), int(index.starts[w]), int(index.ends[w]), int(index.budgets[w])
+        if k not in whole:
+            whole[k] = text.find(index.texts[k])
+        if whole[k] >= 0:  # no passage can be better
+            continue
         start = max(0, band * BAND + low - budget)
         if last.get(w, -1) >= start:  # found in the band before
             continue
@@ -186,12 +210,15 @@ def find_windows(text: bytes, index: Items) -> dict[int, list[tuple[int, int, in
             end = start + match[1]
             last[w] = end - high + low
             found.setdefault(k, set()).add((max(0, end - high + low), end, w, match[0]))
-    return {k: sorted(x) for k, x in found.items()}
+    return {k: sorted(x) for k, x in found.items()}, {k: at for k, at in whole.items() if at >= 0}
 
 
 def find_items(text: bytes, index: Items) -> Iterator[tuple[int, int, float, int, int]]:
     """``(item, edits, share, start, end)`` for the passage with most of each item found in a normalised text."""
-    for k, windows in find_windows(text, index).items():
+    found, whole = find_windows(text, index)
+    for k, at in whole.items():
+        yield k, 0, 1.0, at, at + len(index.texts[k])
+    for k, windows in found.items():
         item, chains = index.texts[k], []
         for start, end, w, edits in windows:
             low, high = int(index.starts[w]), int(index.ends[w])
