@@ -8,7 +8,8 @@ the write id).  A row may be a tombstone that deletes its key.
 Re-running a write with the same id overwrites only its own folder, so a
 replayed streaming batch or a retried job never applies twice.  The cost of
 a write is the size of the change, not of the table; the
-history of many writes is folded at read time by one aggregation.  Where a
+history of many writes is folded at read time by one aggregation.  A write
+holds each key once, so a table written once is read as it is.  Where a
 table format with MERGE (such as Delta Lake) is installed it is the natural
 replacement.
 """
@@ -55,8 +56,12 @@ class UpsertTable:
             if schema_like is None:
                 raise FileNotFoundError(self.path)
             return schema_like.limit(0)
+        files = history.inputFiles()
         if where is not None:
             history = history.where(where)
+        if len({file.rsplit(f"{WRITE_COL}=", 1)[1].split("/")[0] for file in files}) == 1:
+            return history.where(~F.coalesce(F.col(DELETED_COL), F.lit(False))).select(
+                *self.keys, *[c for c in history.columns if c not in (*self.keys, WRITE_COL, DELETED_COL)])
         order = [self.version_col, WRITE_COL] if self.version_col else [WRITE_COL]
         payload = [c for c in history.columns if c not in self.keys and c != WRITE_COL]
         latest = history.groupBy(*self.keys).agg(
