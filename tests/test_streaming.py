@@ -222,3 +222,18 @@ def test_stream_intake_appends_each_request_once(spark, sf0001):
     for r in starts:
         if r.partition in first_new:
             assert first_new[r.partition] == r["max(offset)"] + 1
+
+
+def test_candles_are_renewed_only_where_trades_are_new_or_newly_late(spark):
+    src, out = tempfile.mkdtemp(prefix="tickframe-src-"), tempfile.mkdtemp(prefix="tickframe-candles-")
+    _trades_file(src, "a.parquet", [(10 + k, 60_000 * k, 0, 5) for k in range(10)])
+    stream_trades.stream_candles(spark, src, out)
+    _trades_file(src, "b.parquet", [(30, 600_000, 0, 5)])
+    stream_trades.stream_candles(spark, src, out)
+    _trades_file(src, "c.parquet", [(27, 240_001, 1, 5), (9, 120_000, 0, 5)])  # minutes 0 and 1 of instrument 0 are now late
+    stream_trades.stream_candles(spark, src, out)
+    _trades_file(src, "d.parquet", [(8, 30_000, 0, 5)])  # moves the clock of the trade before, but not past its window
+    live = stream_trades.stream_candles(spark, src, out)
+    renewed = spark.read.parquet(f"{out}/candles").groupBy("write_id").count().orderBy("write_id").collect()
+    assert [r["count"] for r in renewed] == [10, 1, 4, 1]
+    assert normalize(live.collect()) == normalize(candles.candles(lateness.on_time_trades(spark.read.parquet(src))).collect())
