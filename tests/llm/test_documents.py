@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
-from math import log10
+from math import comb, log10
 
 import numpy as np
 import pytest
@@ -216,6 +216,18 @@ def test_language_model_chances_sum_to_one(spark):
     assert np.exp(lm_scoring.log_chances(trainer.model, vocab, texts)[2::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_noise_counts_as_expected_over_all_draws():
+    """The slope equals the mean over every possible outcome of the decisions made by counts alone."""
+    odds, share, right = np.array([-2.0, 0.3, 1.5]), np.array([0.1, 0.5, 0.8]), np.array([True, False, True])
+    p, n = lm_scoring.chance(odds), lm_scoring.NOISE
+    real = p / (p + n * share), (1 - p) / (1 - p + n * (1 - share))  # to the right, to the left
+    want = np.where(right, (1 - real[0]) * (1 - p), (real[1] - 1) * p)
+    for drawn in range(n + 1):
+        chance = comb(n, drawn) * share ** drawn * (1 - share) ** (n - drawn)
+        want += chance * ((n - drawn) * real[1] * p - drawn * real[0] * (1 - p))
+    assert lm_scoring.contrast(odds, n * share, right) == pytest.approx(want)
+
+
 def test_mixing_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(rng.choices(["red", "green", "blue"] if k % 5 else ["one", "two", "six"], k=20 + k % 7))) for k in range(300)]

@@ -10,7 +10,8 @@ its root.  Rarer words share a leaf by their last two bytes, within which a
 word's share follows from its count.
 
 Training is by noise-contrastive estimation: at each node the model learns to tell the
-decisions of the corpus from ones drawn by word counts alone.
+decisions of the corpus from ones made by word counts alone.  Their effect is known
+exactly from the counts, so none are drawn.
 
 The tables have at most ``MAX_WORDS`` words, which bounds what tasks and driver hold: 120 bytes a word in a task
 that learns, 130 MB in all.  A larger corpus has the most frequent words in the tables.
@@ -37,7 +38,7 @@ from tickframe.llm.shared import forget_late, pieces, saved, texts, words
 END = b""  # a token of its own after the last word
 MIN_COUNT = 5  # of a word with a vector of its own
 MAX_WORDS = 1 << 20  # with a vector of their own
-NOISE = 2  # decisions drawn for each one of the corpus
+NOISE = 2  # decisions by word counts for each one of the corpus
 TASK_TOKENS = 10_000_000  # tokens that a task learns from; with more, tasks send fewer tables
 REMEMBERED = 300_000  # words whose leaves a task remembers
 GROUPS, SIZE = 64, 8  # groups of rarer words, length of a vector
@@ -199,24 +200,25 @@ def chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def contrast(odds: np.ndarray, by_count: np.ndarray, right: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """The slope of noise-contrastive estimation for the log ``odds`` of going right.
+def contrast(odds: np.ndarray, noise: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The slope of noise-contrastive estimation for the log ``odds`` of going right, as expected over all noise.
 
-    ``right`` has the decisions of the corpus, ``drawn`` how many of the ``NOISE`` ones for each went right, with the chance ``by_count``.
+    ``right`` has the decisions of the corpus, ``noise`` how many of the ``NOISE`` ones for each go right on average.
     """
-    p, q = chance(odds), NOISE * by_count
-    real_right, real_left = p / (p + q), (1 - p) / (1 - p + NOISE - q)  # how surely such a decision is one of the corpus
-    return np.where(right, (1 - real_right) * (1 - p), (real_left - 1) * p) + (NOISE - drawn) * real_left * p - drawn * real_right * (1 - p)
+    p = chance(odds)
+    left, other = 1 - p, NOISE - noise
+    # How surely a decision to either side is noise, weighted by the chance of the other side.
+    return (right - p) * (left * noise / (p + noise) + p * other / (left + other))
 
 
 class Trainer:
     """Steps that tell the corpus from noise, with a learning rate for each row of the tables."""
 
     def __init__(self, vocab: Vocabulary):
-        self.vocab, self.model, self.random = vocab, start(vocab), np.random.default_rng(5)
+        self.vocab, self.model = vocab, start(vocab)
         self.past = {k: np.full(len(v), 1e-2, np.float32) for k, v in self.model.items()}
         self.times = {k: np.zeros(len(v), np.float32) for k, v in self.model.items()}  # tokens that each row learned from
-        self.by_count, (self.nodes, self.column) = chance(vocab.odds), top_nodes(vocab)
+        self.noise, (self.nodes, self.column) = NOISE * chance(vocab.odds), top_nodes(vocab)
 
     def _move(self, name: str, rows, slope: np.ndarray, times) -> None:
         past = self.past[name][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
@@ -234,16 +236,15 @@ class Trainer:
             top = m["node"][self.nodes]
             top_odds, top_miss = guess @ top.T, np.zeros((len(word), len(top)), np.float32)
             for level, (live, node, right) in enumerate(descend(self.vocab, word)):
-                by_count = self.by_count.take(node)
-                drawn = (self.random.random((NOISE, len(node)), np.float32) < by_count).sum(axis=0, dtype=np.float32)
+                noise = self.noise.take(node)
                 if level < TOP:
                     place = live * len(top) + self.column.take(node)
-                    top_miss.ravel()[place] = contrast(top_odds.ravel().take(place), by_count, right, drawn)
+                    top_miss.ravel()[place] = contrast(top_odds.ravel().take(place), noise, right)
                     continue
                 first = np.flatnonzero(np.diff(node, prepend=-1))
                 times = np.diff(first, append=len(node))
                 own, weights = guess.take(live, axis=0), np.repeat(m["node"].take(node[first], axis=0), times, axis=0)
-                miss = contrast(np.einsum("ij,ij->i", own, weights), by_count, right, drawn)[:, None]
+                miss = contrast(np.einsum("ij,ij->i", own, weights), noise, right)[:, None]
                 slope[live] += weights * miss
                 self._move("node", node[first], np.add.reduceat(miss * own, first, axis=0), times)
             slope += top_miss @ top
