@@ -8,12 +8,14 @@ from collections import Counter
 from math import comb, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickframe.llm import decontamination, line_dedup, lm_scoring, near_dedup
 from tickframe.llm.components import connected_components
 from tickframe.llm.lm_scoring import language_scores
 from tickframe.llm.mixing import mixing_rates
+from tickframe.llm.shared import split_texts
 from tickframe.llm.toxicity import toxicity_scores, train
 
 DOCS = "doc_id long, text string"
@@ -216,6 +218,34 @@ def test_language_model_chances_sum_to_one(spark):
     assert np.exp(lm_scoring.log_chances(trainer.model, vocab, texts)[2::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_end_at_ascii_white_space_only():
+    odd = [None, "", " ", " a\x1c\x85\xa0b \n", *(f"{chr(k)}a{chr(k)}{chr(k)}b{chr(k)}" for k in range(300))]
+    for kind in pa.string(), pa.large_string():
+        found = split_texts(pa.array(odd, kind)).to_pylist()
+        assert [[w.encode() for w in own] for own in found] == [(text or "").encode().split() + [b""] for text in odd]
+
+
+def test_a_step_learns_from_every_decision_on_the_way_to_a_word(spark):
+    """The tree is deeper than its blocks, so nodes of all kinds are met; each moves by the slopes of all words below it."""
+    counts = spark.createDataFrame([(f"w{k}".encode(), 5 + k % 40) for k in range(3000)] + [(b"", 30)], "token binary, n long")
+    vocab = lm_scoring.vocabulary(counts)
+    trainer, old = lm_scoring.Trainer(vocab), lm_scoring.start(vocab)
+    leaves = np.random.default_rng(4).integers(0, len(vocab.odds), 4000)
+    near, far = lm_scoring.contexts(leaves)
+    guess, slope, times = lm_scoring.guesses(old, near, far), np.zeros_like(old["node"]), np.zeros(len(vocab.odds))
+    for leaf, own in zip(leaves.tolist(), guess):
+        node = vocab.root
+        while node:
+            right = leaf >= node
+            slope[node] += lm_scoring.contrast(own @ old["node"][node], lm_scoring.NOISE * lm_scoring.chance(vocab.odds[node]), right) * own
+            times[node] += 1
+            node = int(vocab.children[int(right), node])
+    want = old["node"] + lm_scoring.RATE * slope / np.sqrt(1e-2 + (slope ** 2).mean(axis=1, keepdims=True))
+    trainer.learn(leaves, near, far)
+    assert trainer.model["node"] == pytest.approx(want, abs=1e-4)
+    assert (trainer.times()["node"] == times).all() and trainer.times()["context"].sum() == 2 * len(leaves)
+
+
 def test_noise_counts_as_expected_over_all_draws():
     """The slope equals the mean over every possible outcome of the decisions made by counts alone."""
     odds, share, right = np.array([-2.0, 0.3, 1.5]), np.array([0.1, 0.5, 0.8]), np.array([True, False, True])

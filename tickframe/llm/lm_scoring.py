@@ -20,56 +20,57 @@ that learns, 130 MB in all.  A larger corpus has the most frequent words in the
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import forget_late, pieces, saved, texts, words
+from tickframe.llm.shared import pieces, saved, split_texts
 
 END = b""  # a token of its own after the last word
 MIN_COUNT = 5  # of a word with a vector of its own
 MAX_WORDS = 1 << 20  # with a vector of their own
 NOISE = 2  # decisions by word counts for each one of the corpus
 TASK_TOKENS = 10_000_000  # tokens that a task learns from; with more, tasks send fewer tables
-REMEMBERED = 300_000  # words whose leaves a task remembers
 GROUPS, SIZE = 64, 8  # groups of rarer words, length of a vector
 BATCH, RATE = 8192, 0.1
-TOP = 5  # levels of the tree whose nodes all contexts are multiplied with at once
+TIERS, LEVELS = 2, 5  # of the upper tree: blocks of so many levels, whose nodes are multiplied at once with all contexts that pass them
 BLOCK = 512  # rows of a table that are averaged together
 
 
+def tokens(column: pa.Array) -> pa.ListArray:
+    """The tokens of each text: its words with A-Z in lower case, and one end."""
+    return split_texts(pc.ascii_lower(column)).cast(pa.list_(pa.binary()))
+
+
 def token_counts(documents: DataFrame) -> DataFrame:
     """``(token, n)`` for all distinct tokens of ``documents(text)``: the words, and one end for each row."""
 
     def count(batches):
         for batch in batches:
-            found = Counter({END: batch.num_rows})
-            for text in texts(batch["text"]):
-                found.update(words(text))
-            yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["token", "n"])
+            found = tokens(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(found.flatten(), names=["token", "n"])
 
     return documents.select("text").mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of words with their leaves and counts, the tree over them and the groups of rarer words, and the totals of the corpus.
+    """Words with their counts in the order of their leaves, the tree over them and the groups of rarer words, and the totals of the corpus.
 
     Leaves are numbered from left to right, words first.  Node ``m`` parts the leaves below ``m`` from the others;
     ``children`` has the next node on either side, or 0 for a leaf, and ``odds`` the log odds of the right side by counts.
     """
 
-    hashes: np.ndarray
-    places: np.ndarray
+    words: pa.Array
     counts: np.ndarray
     group_sizes: np.ndarray
     root: int
@@ -78,29 +79,18 @@ class Vocabulary:
     tokens: int
     distinct: int
 
-    def look_up(self, found: list[bytes]) -> np.ndarray:
-        """The leaves of words."""
-        own = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
-        at = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
-        leaves = self.places[at]
-        for k in np.flatnonzero(self.hashes[at] != own).tolist():
-            leaves[k] = len(self.places) + group(found[k])
-        return leaves
-
-    def encode(self, batch: pa.Array, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Leaves of all tokens, the token count of each text, and its rarer words; ``known`` remembers the leaves of words."""
-        leaves, lengths, others = [np.zeros(0, np.int32)], [], []
-        for text in texts(batch):
-            found = words(text)
-            new = list(set(found).difference(known))
-            if new:
-                known.update(zip(new, self.look_up(new).tolist()))
-            own = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
-            others.append([found[k] for k in np.flatnonzero(own >= len(self.places)).tolist()])
-            leaves += [own, np.zeros(1, np.int32)]
-            lengths.append(len(found) + 1)
-            forget_late(known, REMEMBERED)
-        return np.concatenate(leaves), np.array(lengths, np.int64), others
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Leaves of all tokens, the token count of each text, and its rarer words."""
+        found = tokens(column)
+        lengths, flat = found.value_lengths().to_numpy().astype(np.int64), found.flatten()
+        leaves = pc.index_in(flat, self.words).fill_null(-1).to_numpy().copy()
+        rarer = np.flatnonzero(leaves < 0)
+        others = flat.take(pa.array(rarer))
+        endings = pc.binary_slice(others, -2).dictionary_encode()
+        groups = np.array([group(x) for x in endings.dictionary.to_pylist()], np.int32)
+        leaves[rarer] = len(self.words) + groups[endings.indices.to_numpy()]
+        ends = np.searchsorted(rarer, np.concatenate([[0], np.cumsum(lengths)]))
+        return leaves, lengths, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)
 
 
 def group(word: bytes) -> int:
@@ -142,13 +132,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     numbers = {END: 0} | dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
     found = sorted(numbers, key=lambda x: x[::-1])  # the end comes first
     n = np.array([numbers[x] for x in found], np.int64)
-    hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
-    places = np.argsort(hashes).astype(np.int32)
     rest, kinds = np.zeros(GROUPS, np.int64), np.zeros(GROUPS, np.int64)
     for g, total, distinct in counts.where(~own).groupBy(F.expr(f"pmod(crc32(substring(token, -2, 2)), {GROUPS})").cast("int")).agg(
             F.sum("n"), F.count("*")).collect():
         rest[g], kinds[g] = total, distinct
-    return Vocabulary(hashes[places], places, n, rest + kinds + 1, *tree(np.concatenate([n, rest]) + 1.0),
+    return Vocabulary(pa.array(found, pa.binary()), n, rest + kinds + 1, *tree(np.concatenate([n, rest]) + 1.0),
                       int(n.sum() + rest.sum()), int((n > 0).sum() + kinds.sum()))
 
 
@@ -175,25 +163,54 @@ def guesses(model: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray) ->
 
 def descend(vocab: Vocabulary, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each level of the tree, the sorted ``leaves`` below its nodes (by position), their nodes and whether they are to the right."""
-    live, node = np.arange(len(leaves), dtype=np.int32), np.full(len(leaves), vocab.root, np.int32)
+    live, node, children = np.arange(len(leaves)), np.full(len(leaves), vocab.root), vocab.children.ravel()
     while len(live):
-        right = leaves[live] >= node
+        right = leaves >= node
         yield live, node, right
-        node = np.where(right, vocab.children[1].take(node), vocab.children[0].take(node))
+        node = children.take(node + right * len(vocab.odds))
         if not node.all():
-            live, node = live[node > 0], node[node > 0]
+            inner = np.flatnonzero(node)
+            live, node, leaves = live.take(inner), node.take(inner), leaves.take(inner)
 
 
-def top_nodes(vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the upper levels, and the place of each node among them."""
-    level, found = np.array([vocab.root]), []
-    for _ in range(TOP):
-        found.append(level)
-        level = vocab.children[:, level].ravel()
-        level = level[level > 0]
-    nodes, column = np.concatenate(found), np.zeros(len(vocab.odds), np.int32)
-    column[nodes] = np.arange(len(nodes))
-    return nodes, column
+class UpperTree:
+    """The nodes near the root in tiers of blocks.  A block is a subtree of ``LEVELS`` levels, passed by the words between two borders."""
+
+    def __init__(self, vocab: Vocabulary):
+        self.tiers, self.column = [], np.zeros(len(vocab.odds), np.int32)  # column: the place of each node in its block
+        roots, borders = np.array([vocab.root]), np.array([0, len(vocab.odds)])
+        for _ in range(TIERS):
+            at, blocks, below = np.searchsorted(borders, roots), [], []
+            for root in roots:
+                level, found = np.array([root]), []
+                for _ in range(LEVELS):
+                    found.append(level)
+                    level = vocab.children[:, level].ravel()
+                    level = level[level > 0]
+                blocks.append(np.concatenate(found))
+                below.append(level)
+                self.column[blocks[-1]] = np.arange(len(blocks[-1]))
+            self.tiers.append((borders[[at - 1, at]], blocks))
+            roots, borders = np.sort(np.concatenate(below)), np.sort(np.concatenate([borders, *blocks]))
+            if not len(roots):
+                break
+
+    def passed(self, tier: int, leaves: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+        """The part of the sorted ``leaves`` that passes each block, and the nodes of the block."""
+        borders, blocks = self.tiers[tier]
+        return [(slice(low, high), nodes) for low, high, nodes in zip(*np.searchsorted(leaves, borders).tolist(), blocks) if low < high]
+
+    def places(self, live: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Where the decision of each word at its node stands in a table with a row for each word and a column for each node of a block."""
+        return (live << LEVELS) + self.column.take(node)
+
+
+def block_odds(table: np.ndarray, guess: np.ndarray, passed: list[tuple[slice, np.ndarray]]) -> np.ndarray:
+    """The log odds of going right for each context at all nodes of its block."""
+    odds = np.zeros((len(guess), 1 << LEVELS), np.float32)
+    for part, nodes in passed:
+        np.matmul(guess[part], table[nodes].T, out=odds[part, :len(nodes)])
+    return odds.ravel()
 
 
 def chance(odds: np.ndarray) -> np.ndarray:
@@ -211,56 +228,79 @@ def contrast(odds: np.ndarray, noise: np.ndarray, right: np.ndarray) -> np.ndarr
     return (right - p) * (left * noise / (p + noise) + p * other / (left + other))
 
 
+def sums(places: np.ndarray, weights: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` places, the sum of its ``rows`` times their weights."""
+    out = np.empty((count, rows.shape[1]), np.float32)
+    for k in range(rows.shape[1]):
+        out[:, k] = np.bincount(places, weights * rows[:, k], count)
+    return out
+
+
 class Trainer:
     """Steps that tell the corpus from noise, with a learning rate for each row of the tables."""
 
     def __init__(self, vocab: Vocabulary):
         self.vocab, self.model = vocab, start(vocab)
         self.past = {k: np.full(len(v), 1e-2, np.float32) for k, v in self.model.items()}
-        self.times = {k: np.zeros(len(v), np.float32) for k, v in self.model.items()}  # tokens that each row learned from
-        self.noise, (self.nodes, self.column) = NOISE * chance(vocab.odds), top_nodes(vocab)
+        self.seen, self.before = np.zeros((2, len(vocab.odds)))  # how often each leaf came, and how often it was in a context
+        self.noise, self.upper = NOISE * chance(vocab.odds), UpperTree(vocab)
 
-    def _move(self, name: str, rows, slope: np.ndarray, times) -> None:
-        past = self.past[name][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+    def _move(self, name: str, rows: np.ndarray, slope: np.ndarray) -> None:
+        past = self.past[name].take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
         self.past[name][rows] = past
-        self.model[name][rows] += (RATE / np.sqrt(past))[:, None] * slope
-        self.times[name][rows] += times
+        self.model[name][rows] = self.model[name].take(rows, axis=0) + (RATE / np.sqrt(past))[:, None] * slope
 
     def learn(self, leaves: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
-        m, steps = self.model, -(-len(leaves) // BATCH)
+        m, steps, every = self.model, -(-len(leaves) // BATCH), np.arange(SIZE)
+        self.seen += np.bincount(leaves, minlength=len(self.seen))
+        self.before += np.bincount(near, minlength=len(self.seen)) + np.bincount(far, minlength=len(self.seen))
         for k in range(steps):
-            order = np.argsort(leaves[k::steps], kind="stable")
+            order = np.argsort(leaves[k::steps])
             word, a, b = leaves[k::steps][order], near[k::steps][order], far[k::steps][order]
-            guess = guesses(m, a, b)
-            slope = np.zeros_like(guess)
-            top = m["node"][self.nodes]
-            top_odds, top_miss = guess @ top.T, np.zeros((len(word), len(top)), np.float32)
-            for level, (live, node, right) in enumerate(descend(self.vocab, word)):
-                noise = self.noise.take(node)
-                if level < TOP:
-                    place = live * len(top) + self.column.take(node)
-                    top_miss.ravel()[place] = contrast(top_odds.ravel().take(place), noise, right)
-                    continue
-                first = np.flatnonzero(np.diff(node, prepend=-1))
-                times = np.diff(first, append=len(node))
-                own, weights = guess.take(live, axis=0), np.repeat(m["node"].take(node[first], axis=0), times, axis=0)
-                miss = contrast(np.einsum("ij,ij->i", own, weights), noise, right)[:, None]
-                slope[live] += weights * miss
-                self._move("node", node[first], np.add.reduceat(miss * own, first, axis=0), times)
-            slope += top_miss @ top
-            self._move("node", self.nodes, top_miss.T @ guess, np.count_nonzero(top_miss, axis=0))
-            slope = np.ascontiguousarray(slope[:, :SIZE])
-            va, vb, both = m["context"].take(a, axis=0), m["context"].take(b, axis=0), np.concatenate([a, b])
+            guess, slope = guesses(m, a, b), np.zeros((len(word), SIZE), np.float32)
+            levels = descend(self.vocab, word)
+            for tier in range(len(self.upper.tiers)):
+                passed = self.upper.passed(tier, word)
+                odds = block_odds(m["node"], guess, passed)
+                misses = np.zeros((len(word), 1 << LEVELS), np.float32)
+                for live, node, right in islice(levels, LEVELS):
+                    place = self.upper.places(live, node)
+                    misses.ravel()[place] = contrast(odds.take(place), self.noise.take(node), right)
+                slopes = []
+                for part, nodes in passed:
+                    miss = misses[part, :len(nodes)]
+                    slope[part] += miss @ m["node"][nodes, :SIZE]
+                    slopes.append(miss.T @ guess[part])
+                nodes = np.concatenate([nodes for _, nodes in passed])
+                self._move("node", nodes, np.concatenate(slopes))
+            lower = list(levels)
+            if lower:
+                live, node, right = map(np.concatenate, zip(*lower))
+                new = np.diff(node, prepend=-1) != 0
+                nodes, place = node[new], np.cumsum(new) - 1
+                own, weights = guess.take(live, axis=0), m["node"].take(nodes, axis=0).take(place, axis=0)
+                miss = contrast(np.einsum("ij,ij->i", own, weights), self.noise.take(nodes).take(place), right)
+                slope += sums(live, miss, weights[:, :SIZE], len(word))
+                self._move("node", nodes, sums(place, miss, own, len(nodes)))
+            va, vb = m["context"].take(a, axis=0), m["context"].take(b, axis=0)
             slopes = np.concatenate([slope @ m["near"].T, slope @ m["far"].T])
-            self._move("near", slice(None), va.T @ slope, len(word))
-            self._move("far", slice(None), vb.T @ slope, len(word))
-            order = np.argsort(both, kind="stable")
-            first = np.flatnonzero(np.diff(both[order], prepend=-1))
-            self._move("context", both[order[first]], np.add.reduceat(slopes.take(order, axis=0), first, axis=0), np.diff(first, append=len(both)))
+            self._move("near", every, va.T @ slope)
+            self._move("far", every, vb.T @ slope)
+            rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+            self._move("context", rows, sums(place, np.float32(1), slopes, len(rows)))
+
+    def times(self) -> dict[str, np.ndarray]:
+        """How many tokens each row of the tables learned from."""
+        node = np.zeros_like(self.seen)
+        for live, nodes, _ in descend(self.vocab, np.arange(len(node))):
+            node += np.bincount(nodes, self.seen.take(live), len(node))
+        every = np.full(SIZE, self.seen.sum())
+        return {"context": self.before, "near": every, "far": every, "node": node}
 
     def learned(self) -> Iterator[tuple[str, int, bytes, bytes, bytes]]:
         """``(name, block, rows, times, weights)`` for the rows that learned something, with weights at half precision to shuffle less."""
-        for name, times in self.times.items():
+        for name, times in self.times().items():
+            times = times.astype(np.float32)
             rows = np.flatnonzero(times)
             for part in np.split(rows, np.flatnonzero(np.diff(rows // BLOCK)) + 1) if len(rows) else []:
                 yield name, int(part[0]) // BLOCK, (part % BLOCK).astype(np.int16).tobytes(), times[part].tobytes(), self.model[name][part].astype(np.float16).tobytes()
@@ -288,9 +328,9 @@ def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocab))
 
     def learn(batches):
-        trainer, known = Trainer(pickle.loads(shared.value)), {}
+        trainer = Trainer(pickle.loads(shared.value))
         for batch in pieces(batches):
-            leaves, _, _ = trainer.vocab.encode(batch["text"], known)
+            leaves, _, _ = trainer.vocab.encode(batch["text"])
             trainer.learn(leaves, *contexts(leaves))
         found = trainer.learned()
         while part := [x for x, _ in zip(found, range(256))]:
@@ -308,17 +348,18 @@ def train(documents: DataFrame, vocab: Vocabulary) -> dict[str, np.ndarray]:
 def log_chances(model: dict[str, np.ndarray], vocab: Vocabulary, leaves: np.ndarray) -> np.ndarray:
     """ln P of each token's leaf after the two tokens before it."""
     near, far = contexts(leaves)
-    (nodes, column), out = top_nodes(vocab), np.zeros(len(leaves))
+    upper, out = UpperTree(vocab), np.zeros(len(leaves))
     for at in range(0, len(leaves), BATCH):
-        order = at + np.argsort(leaves[at:at + BATCH], kind="stable")
-        guess = guesses(model, near[order], far[order])
-        top, found = guess @ model["node"][nodes].T, np.zeros(len(order), np.float32)
-        for level, (live, node, right) in enumerate(descend(vocab, leaves[order])):
-            if level < TOP:
-                odds = top.ravel().take(live * len(nodes) + column.take(node))
+        order = at + np.argsort(leaves[at:at + BATCH])
+        word, guess, found = leaves[order], guesses(model, near[order], far[order]), np.zeros(len(order), np.float32)
+        for level, (live, node, right) in enumerate(descend(vocab, word)):
+            tier, first = divmod(level, LEVELS)
+            if tier < len(upper.tiers):
+                block = block if first else block_odds(model["node"], guess, upper.passed(tier, word))
+                odds = block.take(upper.places(live, node))
             else:
                 odds = np.einsum("ij,ij->i", guess.take(live, axis=0), model["node"].take(node, axis=0))
-            found[live] -= np.log1p(np.exp(np.clip(np.where(right, -odds, odds), -80, 80)))
+            found[live] -= np.log(1 + np.exp(np.clip(np.where(right, -odds, odds), -80, 80)))
         out[order] = found
     return out
 
@@ -336,16 +377,16 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocab, train(training, vocab))))
 
     def score(batches):
-        (vocab, model), known = pickle.loads(shared.value), {}
+        vocab, model = pickle.loads(shared.value)
         counts = np.concatenate([vocab.counts, np.zeros(GROUPS, np.int64)])
         logs, sizes = np.log10(counts + 1.0), np.concatenate([np.zeros(len(vocab.counts)), np.log10(vocab.group_sizes)])
         for batch in pieces(batches):
-            leaves, lengths, others = vocab.encode(batch["text"], known)
+            leaves, lengths, others = vocab.encode(batch["text"])
             chances = log_chances(model, vocab, leaves) / np.log(10) - sizes[leaves]
             at = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
             total = lambda x: pa.array(np.add.reduceat(x, at) if len(at) else x)
-            yield pa.record_batch([batch["doc_id"], pa.array(lengths), total((counts[leaves] > 0).astype(np.int64)), total(logs[leaves]), total(chances),
-                                   pa.array(others, pa.list_(pa.binary()))], names=["doc_id", "n_tokens", "known", "seen", "model", "others"])
+            yield pa.record_batch([batch["doc_id"], pa.array(lengths), total((counts[leaves] > 0).astype(np.int64)), total(logs[leaves]), total(chances), others],
+                                  names=["doc_id", "n_tokens", "known", "seen", "model", "others"])
 
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, n_tokens long, known long, seen double, model double, others array<binary>")

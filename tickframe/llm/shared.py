@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,12 @@ def words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def split_texts(column: pa.Array) -> pa.ListArray:
+    """The words of each text between ASCII white space, and an empty one as its end; None is an empty text."""
+    closed = pc.binary_join_element_wise(column.fill_null(""), *pa.array([" ", ""], column.type))
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+
+
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """The batches cut to at most ``rows`` rows each, so that few texts are in memory as Python objects at a time."""
     for batch in batches:
