@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -92,6 +93,10 @@ def test_encoding_equals_the_tokenizer_library(definition):
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == ids, text[:80]
+    column = pa.array([None, *texts, "", None])
+    whole = Encoder(definition).encode_column(column)
+    assert whole.to_pylist() == [None, *map(encoder.encode, texts), [], None]
+    assert encoder.encode_column(column[5000:5100]).equals(whole[5000:5100]) and len(encoder.encode_column(column[:0])) == 0
     names = token_names(definition)
     assert names == {i: library.id_to_token(i) for i in range(library.get_vocab_size())}
 
@@ -110,6 +115,14 @@ def test_encoding_keeps_rows_and_columns(spark, definition):
     assert encoded_digests(documents.limit(0), definition).count() == 0
 
 
+def test_encoding_looks_up_each_chunk_of_a_column_once(definition, monkeypatch):
+    encoder, asked = Encoder(definition), []
+    own = encoder.chunk_ids
+    monkeypatch.setattr(encoder, "chunk_ids", lambda chunks: asked.extend(chunks) or own(chunks))
+    assert encoder.encode_column(pa.array(["the cat the cat", "cat the"] * 50)).flatten().to_pylist() == encoder.encode("the cat the cat cat the") * 50
+    assert sorted(asked[:3]) == [b"", b"cat", b"the"] and len(asked) == 3 + 6
+
+
 def test_encoding_refuses_other_models(definition):
     with pytest.raises(ValueError, match="byte_fallback"):
         Encoder(definition.replace('"byte_fallback": false', '"byte_fallback": true').replace('"byte_fallback":false', '"byte_fallback":true'))

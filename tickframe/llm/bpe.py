@@ -18,7 +18,9 @@ from itertools import chain
 from string import ascii_lowercase
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,7 +28,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from tokenizers import Tokenizer
 
 from tickframe._workers import ship_by_value
-from tickframe.llm.shared import forget_late, pieces
+from tickframe.llm.shared import forget_late, pieces, split_texts
 
 END = "\n"  # stands for the end of a word, as one letter that no token has
 NEVER = 1 << 60
@@ -148,13 +150,14 @@ class Encoder:
         found |= dict.fromkeys(mixed[at + 1:], ()) | {part: own for part in mixed[at:at + 1]}
         return [found[part] if part in found else self.word_ids(part) for part in parts]
 
-    def encode(self, text: str | bytes) -> list[int]:
-        """The ids of a text.  Its words end at white space at the latest, so chunks between it are encoded by themselves."""
-        chunks, known = (text.encode() if isinstance(text, str) else text).split(), self.known
+    def chunk_ids(self, chunks: list[bytes]) -> list[tuple[int, ...]]:
+        """The ids of each chunk, from memory if it was met before."""
+        known = self.known
+        known.setdefault(b"", ())
         new = list(set(chunks).difference(known))
         if new:
             known.update(zip(new, self.encode_chunks(new)))
-        found = list(chain.from_iterable(map(known.__getitem__, chunks)))
+        found = list(map(known.__getitem__, chunks))
         if any(len(chunk) > LONGEST for chunk in new):
             known.clear()
             self.words.clear()
@@ -166,6 +169,25 @@ class Encoder:
                 memory.clear()
         return found
 
+    def encode(self, text: str | bytes) -> list[int]:
+        """The ids of a text.  Its words end at white space at the latest, so chunks between it are encoded by themselves."""
+        return list(chain.from_iterable(self.chunk_ids((text.encode() if isinstance(text, str) else text).split())))
+
+    def encode_column(self, column: pa.Array) -> pa.ListArray:
+        """The ids of each text; each distinct chunk of the column is looked up once."""
+        parts = split_texts(column)
+        chunks = parts.flatten().dictionary_encode()
+        found = self.chunk_ids(chunks.dictionary.cast(pa.large_binary()).to_pylist())
+        ids = pa.array(np.fromiter(chain.from_iterable(found), np.int32))
+        ids = lists(np.fromiter(map(len, found), np.int64, len(found)), ids).take(chunks.indices)
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+        return lists(np.diff(ends[np.concatenate([[0], np.cumsum(parts.value_lengths().to_numpy())])]), ids.flatten(), column.is_null())
+
+
+def lists(lengths: np.ndarray, values: pa.Array, missing: pa.Array | None = None) -> pa.ListArray:
+    """The values cut into lists of these lengths; NULL where one is missing."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values, mask=missing)
+
 
 def token_names(definition: str) -> dict[int, str]:
     parts = json.loads(definition)
@@ -179,8 +201,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: DataType, converte
     def apply(batches):
         change = converter(shared.value)
         for batch in pieces(batches, 256):
-            made = [None if x is None else change(x) for x in batch[source].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(made, to_arrow_type(kind))], names=[*batch.schema.names, name])
+            yield pa.record_batch([*batch.columns, change(batch[source]).cast(to_arrow_type(kind))], names=[*batch.schema.names, name])
 
     return df.mapInArrow(apply, StructType([*df.schema.fields, StructField(name, kind)]))
 
@@ -192,7 +213,7 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     text no ids.  Every row and every other column stays as it is; a column called
     ``ids`` is replaced.
     """
-    return _with_column(documents.drop("ids"), "text", "ids", ArrayType(IntegerType()), lambda d: Encoder(d).encode, definition)
+    return _with_column(documents.drop("ids"), "text", "ids", ArrayType(IntegerType()), lambda d: Encoder(d).encode_column, definition)
 
 
 def decode_ids(documents: DataFrame, definition: str) -> DataFrame:
@@ -201,8 +222,16 @@ def decode_ids(documents: DataFrame, definition: str) -> DataFrame:
     NULL gives NULL.  A column called ``decoded`` is replaced.
     """
     def decoder(definition: str):
-        names = token_names(definition)
-        return lambda ids: " ".join(map(names.__getitem__, ids))
+        known = token_names(definition)
+        names = pa.array([known.get(k) for k in range(max(known) + 1)], pa.string())
+
+        def decode(column: pa.ListArray) -> pa.Array:
+            found = names.take(column.flatten())
+            if found.null_count:
+                raise KeyError("an id without a token")
+            return pc.binary_join(lists(column.value_lengths().fill_null(0).to_numpy(), found, column.is_null()), " ")
+
+        return decode
 
     return _with_column(documents.drop("decoded"), "ids", "decoded", StringType(), decoder, definition)
 
