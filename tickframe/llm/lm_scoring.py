@@ -13,8 +13,8 @@ Training is by noise-contrastive estimation: at each node the model learns to te
 decisions of the corpus from ones made by word counts alone.  Their effect is known
 exactly from the counts, so none are drawn.
 
-The tables have at most ``MAX_WORDS`` words, which bounds what tasks and driver hold: 120 bytes a word in a task
-that learns, 130 MB in all.  A larger corpus has the most frequent words in the tables.
+The tables have at most ``MAX_WORDS`` words, which bounds what tasks and driver hold: some 140 bytes a word in a task
+that learns, 150 MB in all, and a look-up table of the words while a batch is read.  A larger corpus has the most frequent words in the tables.
 """
 
 from __future__ import annotations
